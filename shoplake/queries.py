@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import baskets, credit, customers, linking, quality, sales, stock
+from shoplake.operators import baskets, credit, customers, insights, linking, quality, sales, stock
 from shoplake.sources.lake import read_table
 
 SILVER_TABLES = ("silver_bills", "silver_bill_items", "silver_customers", "silver_products",
@@ -199,3 +199,20 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def bills_with_customers(spark: SparkSession, folder: str) -> DataFrame:
     return quality.bills_with_customers(_t(spark, folder, "silver_bills"), _t(spark, folder, "silver_customers"))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.customer_segments(_t(spark, folder, "silver_bills"), _t(spark, folder, "silver_udhari_records"))
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.product_demand_forecast(_t(spark, folder, "silver_bill_items"), _t(spark, folder, "silver_bills"))
+
+
+def repayment_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.repayment_risk_scores(_t(spark, folder, "silver_udhari_records"),
+                                          _t(spark, folder, "silver_customers"), _t(spark, folder, "silver_bills"))
+
+
+def sales_anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.sales_anomaly_flags(_t(spark, folder, "silver_bills"))
