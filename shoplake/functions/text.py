@@ -14,6 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Ship these helpers to executors by value, so workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,13 +34,13 @@ def _fold_words(s: str | None) -> str | None:
     return _WS.sub(" ", unicodedata.normalize("NFKC", s).lower()).strip()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def product_name_key(names: pd.Series) -> pd.Series:
     """NFKC form, full case folding, every white space character removed."""
     return names.map(_fold_compact, na_action="ignore")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def person_name_key(names: pd.Series) -> pd.Series:
     """NFKC form, lower case, runs of white space collapsed to one blank, trimmed."""
     return names.map(_fold_words, na_action="ignore")

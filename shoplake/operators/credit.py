@@ -15,7 +15,9 @@ from shoplake.functions.values import MONEY_TYPE, credit_sign, day, money, norm_
 from shoplake.operators.sales import is_sale
 from shoplake.operators.snapshots import DATE, TENANT, latest_distinct
 
-ZERO = F.lit(0).cast(MONEY_TYPE)
+
+def _zero():
+    return F.lit(0).cast(MONEY_TYPE)
 
 
 def ledger_entries(udhari: DataFrame) -> DataFrame:
@@ -24,15 +26,15 @@ def ledger_entries(udhari: DataFrame) -> DataFrame:
         latest_distinct(udhari)
         .withColumn("sign", credit_sign("entry_type"))
         .where(F.col("sign").isNotNull())
-        .withColumn("amt", F.coalesce(money("amount"), ZERO))
+        .withColumn("amt", F.coalesce(money("amount"), _zero()))
     )
 
 
 def _bill_balances(entries: DataFrame, by: list[str]) -> DataFrame:
     """Credits, payments and last payment day per ``by`` + bill_id (bill_id may be null)."""
     return entries.groupBy(*by, "bill_id").agg(
-        F.sum(F.when(F.col("sign") == 1, F.col("amt")).otherwise(ZERO)).alias("credits"),
-        F.sum(F.when(F.col("sign") == -1, F.col("amt")).otherwise(ZERO)).alias("payments"),
+        F.sum(F.when(F.col("sign") == 1, F.col("amt")).otherwise(_zero())).alias("credits"),
+        F.sum(F.when(F.col("sign") == -1, F.col("amt")).otherwise(_zero())).alias("payments"),
         F.max(F.when(F.col("sign") == -1, day("record_date"))).alias("last_payment"),
         F.min(F.when(F.col("sign") == 1, day("due_date"))).alias("due"),
     )
