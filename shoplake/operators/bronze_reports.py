@@ -17,22 +17,31 @@ from pyspark.sql import Window
 
 from shoplake.functions.paths import ENTITIES, entity_of, parse_bronze_path
 from shoplake.sources.csv_files import align_by_name, csv_rows, csv_stats
+from shoplake.sources.files import spread
 
 
-def bronze_inventory(files_df: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
-    """Files that belong to a tenant snapshot, with tenant, date, file name and entity."""
+def _with_path_parts(files_df: DataFrame, entities: Sequence[str], extra: Sequence[str]) -> DataFrame:
     p = parse_bronze_path("file_path")
-    inv = files_df.select("file_path", "size", p["tenant"].alias("tenant"), p["entry_date"].alias("entry_date"),
+    inv = files_df.select("file_path", *extra, p["tenant"].alias("tenant"), p["entry_date"].alias("entry_date"),
                           p["file_name"].alias("file_name"))
     inv = inv.where(F.col("tenant").isNotNull())
-    return inv.select("file_path", "tenant", "entry_date", "file_name",
-                      entity_of("file_name", entities).alias("entity"), "size")
+    return inv.withColumn("entity", entity_of("file_name", entities))
+
+
+def bronze_inventory(files_df: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
+    """Files that belong to a tenant snapshot, with tenant, date, file name and entity."""
+    inv = _with_path_parts(files_df, entities, ["size"])
+    return inv.select("file_path", "tenant", "entry_date", "file_name", "entity", "size")
 
 
 def entity_files(files_df: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
-    """Snapshot files named ``<entity>.csv`` with their bytes and listing columns."""
-    inv = bronze_inventory(files_df, entities).where(F.col("entity").isNotNull())
-    return inv.join(files_df.select("file_path", "content", "modified_at"), "file_path")
+    """Snapshot files named ``<entity>.csv`` with their bytes and listing columns (no join: same rows).
+
+    An input with fewer partitions than the cluster has cores is spread out
+    by file first, so parsing runs in parallel.
+    """
+    ef = _with_path_parts(files_df, entities, ["size", "modified_at", "content"]).where(F.col("entity").isNotNull())
+    return spread(ef, "file_path")
 
 
 def files_per_tenant(files_df: DataFrame) -> DataFrame:
@@ -58,9 +67,8 @@ def snapshot_dates(files_df: DataFrame) -> DataFrame:
 
 def file_stats(files_df: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
     """Dialect and header statistics of every entity file, with its listing columns."""
-    ef = entity_files(files_df, entities)
-    stats = csv_stats(ef)
-    return ef.drop("content").join(stats, "file_path")
+    stats = csv_stats(entity_files(files_df, entities), keep=("tenant", "entry_date", "entity"))
+    return stats.withColumn("entry_date", F.col("entry_date").cast("date"))
 
 
 def csv_header_groups(files_df: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
@@ -110,6 +118,18 @@ def entity_columns(rows: DataFrame) -> list[str]:
     return merge_column_order([r["header"] for r in ordered])
 
 
+def columns_by_entity(rows: DataFrame) -> dict[str, list[str]]:
+    """:func:`entity_columns` for every entity of parsed rows, in one job."""
+    hs = rows.where(F.col("row_no") == 0).groupBy("entity", "header").agg(
+        F.min(F.struct("entry_date", "file_path")).alias("f"))
+    by: dict[str, list] = {}
+    for r in hs.collect():
+        by.setdefault(r["entity"], []).append(r)
+    return {e: merge_column_order([r["header"] for r in sorted(rs, key=lambda r: (str(r["f"]["entry_date"]),
+                                                                                 r["f"]["file_path"]))])
+            for e, rs in by.items()}
+
+
 def bronze_entity_rows(files_df: DataFrame, entity: str, entities: Sequence[str] = ENTITIES) -> DataFrame:
     """Every data row of the entity's files, aligned by header name, with lineage columns."""
     ef = entity_files(files_df, entities).where(F.col("entity") == entity)

@@ -111,7 +111,7 @@ def explode_archives(archives: DataFrame, stage_root: str | None = None) -> Data
     decompresses with a matching CRC.  With ``stage_root`` every file member of
     a sound archive is also written there, and ``staged_path`` names the copy.
     """
-    src = archives.select("archive_id", "content")
+    src = files.spread(archives.select("archive_id", "content"), "archive_id")
     exploded = src.mapInArrow(lambda it: _explode(it, stage_root), MEMBER_SCHEMA)
     meta = archives.select("archive_id", "archive_name", "uploaded_at")
     return exploded.join(meta, "archive_id")

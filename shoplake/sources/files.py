@@ -19,6 +19,18 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def spread(df, *cols):
+    """``df`` hash-partitioned on ``cols`` when it has fewer partitions than the cluster has cores.
+
+    Row-per-file inputs (archives, landed CSVs) can arrive in a handful of
+    large partitions; spreading them costs one shuffle of the bytes and lets
+    every core decompress or parse.  Inputs that are already wide are left as
+    they are, so no shuffle is added at scale.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= n else df.repartition(n, *cols)
+
+
 def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
     """File system and path for ``uri``; ``file:`` URIs and plain paths are local."""
     if uri.startswith("file:"):
