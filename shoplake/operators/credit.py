@@ -13,7 +13,7 @@ from pyspark.sql import Window
 
 from shoplake.functions.values import MONEY_TYPE, credit_sign, day, money, norm_lower
 from shoplake.operators.sales import is_sale
-from shoplake.operators.snapshots import DATE, TENANT, latest_distinct
+from shoplake.operators.snapshots import DATE, TENANT, latest_dates, latest_distinct, same_snapshots
 
 
 def _zero():
@@ -103,7 +103,7 @@ def credit_limit_breaches(udhari: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers whose outstanding credit exceeds their recorded credit limit."""
     o = udhari_outstanding(udhari)
     lim = (
-        customers.where(F.col("customer_id").isNotNull())
+        same_snapshots(customers, latest_dates(udhari)).where(F.col("customer_id").isNotNull())
         .groupBy(F.col(TENANT).alias("tenant"), F.col(DATE).alias("entry_date"), "customer_id")
         .agg(F.max(money("credit_limit")).alias("credit_limit"))
     )
@@ -122,7 +122,8 @@ def credit_bills_without_ledger(bills: DataFrame, udhari: DataFrame) -> DataFram
         .withColumn("unpaid", (money("total") - money("paid_amount")).cast(MONEY_TYPE))
         .where(F.col("unpaid") > 0)
     )
-    credits = udhari.where(credit_sign("entry_type") == 1).select(TENANT, DATE, "bill_id")
+    credits = same_snapshots(udhari, latest_dates(bills)).where(credit_sign("entry_type") == 1).select(
+        TENANT, DATE, "bill_id")
     j = b.join(credits, [TENANT, DATE, "bill_id"], "left_anti")
     return j.select(F.col(TENANT).alias("tenant"), F.col(DATE).alias("entry_date"), "bill_id", "customer_id",
                     "unpaid")

@@ -22,7 +22,7 @@ from shoplake.functions.keys import global_key
 from shoplake.functions.values import MONEY_TYPE, day, money, norm_lower, qty
 from shoplake.operators.credit import ledger_entries, udhari_outstanding
 from shoplake.operators.sales import is_sale, latest_sales
-from shoplake.operators.snapshots import DATE, TENANT, latest_distinct
+from shoplake.operators.snapshots import DATE, TENANT, latest_dates, latest_distinct, same_snapshots
 
 
 def _zscore(df: DataFrame, cols: list[str], by: str = "tenant") -> DataFrame:
@@ -105,7 +105,8 @@ def _segment_names(centres: list[list[float]]) -> dict[int, str]:
 def weekly_units(items: DataFrame, bills: DataFrame) -> DataFrame:
     """Units sold per shop, product and week (Monday) in each shop's newest backup."""
     it = latest_distinct(items).where(F.col("product_id").isNotNull())
-    b = bills.where(is_sale() & F.col("bill_id").isNotNull()).groupBy(TENANT, DATE, "bill_id").agg(
+    b = same_snapshots(bills, latest_dates(items)).where(is_sale() & F.col("bill_id").isNotNull()).groupBy(
+        TENANT, DATE, "bill_id").agg(
         F.min(day("bill_date")).alias("d"))
     j = it.join(b, [TENANT, DATE, "bill_id"]).where(F.col("d").isNotNull())
     return j.groupBy(F.col(TENANT).alias("tenant"), "product_id",
@@ -165,7 +166,8 @@ def ledger_features(udhari: DataFrame, customers: DataFrame, bills: DataFrame, o
         F.count(F.when(F.col("sign") == 1, 1)).cast("double").alias("n_credits"),
         F.count(F.when(F.col("sign") == -1, 1)).cast("double").alias("n_payments"),
         F.max(F.when(F.col("sign") == -1, F.col("rd"))).alias("last_payment"))
-    lim = customers.where(F.col("customer_id").isNotNull()).groupBy(TENANT, DATE, "customer_id").agg(
+    lim = same_snapshots(customers, latest_dates(udhari)).where(F.col("customer_id").isNotNull()).groupBy(
+        TENANT, DATE, "customer_id").agg(
         F.max(money("credit_limit")).cast("double").alias("credit_limit"))
     sales = latest_sales(bills).where(F.col("customer_id").isNotNull()).groupBy(TENANT, "customer_id").agg(
         F.avg((norm_lower("payment_mode") == "udhari").cast("double")).alias("credit_use"))

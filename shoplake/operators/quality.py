@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from shoplake.functions.keys import global_key, quoted
 from shoplake.functions.text import product_name_key
 from shoplake.functions.values import MONEY_TYPE, day, is_clean_money, money, norm_lower
-from shoplake.operators.snapshots import DATE, TENANT, latest_distinct, snapshot_dates, with_next_date, with_previous_date
+from shoplake.operators.snapshots import (
+    DATE, TENANT, latest_dates, latest_distinct, same_snapshots, snapshot_dates, with_next_date, with_previous_date,
+)
 
 # Money columns of each silver table.
 MONEY_COLUMNS = {
@@ -108,7 +110,7 @@ def bill_total_reconciliation(bills: DataFrame, items: DataFrame) -> DataFrame:
     b = latest_distinct(bills).where(F.col("bill_id").isNotNull())
     single = b.groupBy(TENANT, DATE, "bill_id").agg(F.count(F.lit(1)).alias("_n"), F.first("total").alias("_t"),
                                                     F.first("discount").alias("_d")).where(F.col("_n") == 1)
-    it = items.distinct().where(F.col("bill_id").isNotNull()).groupBy(TENANT, DATE, "bill_id").agg(
+    it = same_snapshots(items, latest_dates(bills)).distinct().where(F.col("bill_id").isNotNull()).groupBy(TENANT, DATE, "bill_id").agg(
         F.sum(money("amount")).alias("items_sum"),
         F.count(F.when(money("amount").isNull(), 1)).alias("_bad"),
     )

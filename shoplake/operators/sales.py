@@ -13,7 +13,7 @@ from pyspark.sql import Window
 
 from shoplake.functions.keys import global_key
 from shoplake.functions.values import MONEY_TYPE, day, money, norm_lower, qty, strip_ws
-from shoplake.operators.snapshots import DATE, TENANT, latest_distinct
+from shoplake.operators.snapshots import DATE, TENANT, latest_dates, latest_distinct, same_snapshots
 
 
 def is_sale(status="status") -> Column:
@@ -127,12 +127,16 @@ def approx_distinct_customers(bills: DataFrame, lg_config_k: int = 14) -> DataFr
     (shop, customer_id) pair, so equal ids of different shops stay apart.
     """
     s = bills.where(F.col("customer_id").isNotNull()).select(
-        F.col(TENANT).alias("tenant"), F.concat_ws("\u001f", TENANT, "customer_id").alias("who")
-    )
+        F.col(TENANT).alias("tenant"), F.concat_ws("\u001f", TENANT, "customer_id").alias("who"))
     per_tenant = s.groupBy("tenant").agg(F.hll_sketch_agg("who", lg_config_k).alias("sk"))
     overall = per_tenant.agg(F.hll_union_agg("sk").alias("sk")).select(F.lit(None).cast("string").alias("tenant"), "sk")
-    both = per_tenant.unionByName(overall)
-    return both.select("tenant", F.hll_sketch_estimate("sk").cast("bigint").alias("approx_customers"))
+    est = per_tenant.unionByName(overall).select(
+        "tenant", F.hll_sketch_estimate("sk").cast("bigint").alias("approx_customers"))
+    # Shops whose bills name no customer still get a row, with 0.
+    shops = bills.select(F.col(TENANT).alias("tenant")).distinct()
+    zero = shops.join(per_tenant.select("tenant"), "tenant", "left_anti").select(
+        "tenant", F.lit(0).cast("bigint").alias("approx_customers"))
+    return est.unionByName(zero)
 
 
 def product_sales_ranking(items: DataFrame, top: int = 10) -> DataFrame:
@@ -181,9 +185,10 @@ def _product_category(products: DataFrame) -> DataFrame:
 def bill_item_details(items: DataFrame, bills: DataFrame, products: DataFrame) -> DataFrame:
     """Each line of a shop's newest backup with its bill date, payment mode and category."""
     it = latest_distinct(items)
-    b = bills.distinct().select(TENANT, DATE, "bill_id", F.col("bill_date").alias("b_bill_date"),
+    at = latest_dates(items)
+    b = same_snapshots(bills, at).distinct().select(TENANT, DATE, "bill_id", F.col("bill_date").alias("b_bill_date"),
                                 F.col("payment_mode").alias("b_payment_mode"))
-    p = products.distinct().select(TENANT, DATE, "product_id", F.col("category").alias("p_category"))
+    p = same_snapshots(products, at).distinct().select(TENANT, DATE, "product_id", F.col("category").alias("p_category"))
     j = it.join(b, [TENANT, DATE, "bill_id"], "left").join(p, [TENANT, DATE, "product_id"], "left")
     return j.select(
         F.col(TENANT).alias("tenant"), F.col(DATE).alias("entry_date"), "bill_id", "line_no", "product_id",
@@ -196,8 +201,9 @@ def bill_item_details(items: DataFrame, bills: DataFrame, products: DataFrame) -
 def category_monthly_demand(items: DataFrame, bills: DataFrame, products: DataFrame) -> DataFrame:
     """Units and value sold per product category and month over all shops' newest backups."""
     it = latest_distinct(items)
-    b = _latest_bill_fields(bills, ["bill_date", "status"])
-    p = _product_category(products)
+    at = latest_dates(items)
+    b = _latest_bill_fields(same_snapshots(bills, at), ["bill_date", "status"])
+    p = _product_category(same_snapshots(products, at))
     j = (
         it.join(b, [TENANT, DATE, "bill_id"], "inner")
         .where(is_sale("bill_status"))
@@ -217,10 +223,11 @@ def village_category_sales(items: DataFrame, bills: DataFrame, customers: DataFr
                            products: DataFrame) -> DataFrame:
     """Sales amount and lines per shop, customer village and product category."""
     it = latest_distinct(items)
-    b = _latest_bill_fields(bills, ["customer_id", "status"])
-    c = customers.where(F.col("customer_id").isNotNull()).groupBy(TENANT, DATE, "customer_id").agg(
+    at = latest_dates(items)
+    b = _latest_bill_fields(same_snapshots(bills, at), ["customer_id", "status"])
+    c = same_snapshots(customers, at).where(F.col("customer_id").isNotNull()).groupBy(TENANT, DATE, "customer_id").agg(
         F.min("village").alias("c_village"))
-    p = _product_category(products)
+    p = _product_category(same_snapshots(products, at))
     j = (
         it.join(b, [TENANT, DATE, "bill_id"], "left")
         .where(is_sale("bill_status"))

@@ -38,6 +38,17 @@ def latest_distinct(df: DataFrame) -> DataFrame:
     return latest_snapshot(df).distinct()
 
 
+def same_snapshots(df: DataFrame, dates: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose (mobile_number, entry_date) is among ``dates``.
+
+    Used to read a side table only at the snapshots a report looks at, before
+    any distinct or grouping; on a lake partitioned by tenant and date the
+    semi-join on partition columns lets dynamic partition pruning skip the
+    other snapshots at the scan.
+    """
+    return df.join(dates.select(TENANT, DATE), [TENANT, DATE], "left_semi")
+
+
 def snapshot_dates(df: DataFrame) -> DataFrame:
     """Distinct (mobile_number, entry_date) pairs."""
     return df.select(TENANT, DATE).distinct()
