@@ -32,3 +32,36 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def run_tag() -> str:
     """A short unique tag for names (databases, staging folders) of one run."""
     return uuid.uuid4().hex[:10]
+
+
+# Settings these jobs are designed for on a large cluster.  They are a starting
+# point for the cluster's own configuration; the jobs never change session
+# settings themselves.
+SCALE_CONF = {
+    # Runtime re-planning: coalesce small shuffle partitions, turn joins whose
+    # measured side is small into broadcast joins, split skewed partitions
+    # (one shop can hold a large share of all rows).
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Broadcast only sides measured below this size.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Enough shuffle partitions for terabytes; AQE coalesces them when data is small.
+    "spark.sql.shuffle.partitions": "4000",
+    # Scan splits of ~256 MB; row-per-file inputs (archives, CSV bytes) get
+    # roughly that many bytes per task and per Arrow batch.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.optimizer.dynamicPartitionPruning.enabled": "true",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def scale_builder(builder):
+    """Apply :data:`SCALE_CONF` to a ``SparkSession.Builder``."""
+    for k, v in SCALE_CONF.items():
+        builder = builder.config(k, v)
+    return builder
