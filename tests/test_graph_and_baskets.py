@@ -38,6 +38,7 @@ def test_components_match_union_find(spark):
 
 
 def test_customer_linking_by_mobile_and_name(spark):
+    # Made-up customers and phone numbers.
     rows = [("1", "Ram  Patil", "+91 55512 34567", "Takli", "5550000001"),
             ("9", "ram patil", None, "Takli ", "5550000002"),
             ("4", "Sita", "5551234567", "Zari", "5550000003"),

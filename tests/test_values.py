@@ -56,6 +56,7 @@ def test_day_matches_rule(spark):
 
 
 def test_qty_whole_and_mobile(spark):
+    # Made-up phone numbers.
     df = spark.createDataFrame([(" 2.5 ", "12", "+91 55512 34567"), ("x", "12.0", "5551234567"), (None, " 7 ", "123")],
                                "q string, w string, m string")
     rows = df.select(qty("q").alias("q"), whole("w").alias("w"), mobile_key("m").alias("m")).collect()
