@@ -19,6 +19,7 @@ from shoplake.functions.keys import global_key
 from shoplake.functions.text import person_name_key
 from shoplake.functions.values import mobile_key, strip_ws
 from shoplake.operators.snapshots import TENANT, latest_distinct
+from shoplake.session import ensure_checkpoint_dir
 
 
 def connected_components(members: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -28,6 +29,7 @@ def connected_components(members: DataFrame, max_rounds: int = 100) -> DataFrame
     the component.  Nodes must all appear in ``members``; a node without keys
     can be given with a null key and forms its own component.
     """
+    ensure_checkpoint_dir(members.sparkSession)
     members = members.select("node", "key").distinct()
     edges = members.where(F.col("key").isNotNull()).checkpoint()
     labels = members.select("node").distinct().withColumn("label", F.col("node")).checkpoint()

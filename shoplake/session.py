@@ -24,6 +24,16 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` write to the shared folder named by ``spark.checkpoint.dir``.
+
+    A session may carry the setting as a runtime option only; the Spark
+    context then has no checkpoint folder yet and is pointed at that one.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/shoplake-runs/{job}-{uuid.uuid4().hex[:12]}"

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.operators.archive_reports import WINNER_ORDER, accepted_members, pick_winners
 from shoplake.plans.landing import manifest_columns, mover
-from shoplake.session import run_tag
+from shoplake.session import ensure_checkpoint_dir, run_tag
 from shoplake.sources import files
 from shoplake.sources.archives import explode_archives
 
@@ -68,6 +68,7 @@ def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
             held = prev.select("key", F.struct(*WINNER_ORDER).alias("_held"))
             winners = winners.join(held, "key", "left").where(
                 F.col("_held").isNull() | (F.struct(*WINNER_ORDER) > F.col("_held"))).drop("_held")
+        ensure_checkpoint_dir(spark)
         winners = winners.checkpoint()
         schema = T.StructType([f for f in winners.schema.fields if f.name != "staged_path"])
         moved = winners.mapInArrow(mover(root), schema)
