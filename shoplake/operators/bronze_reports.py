@@ -111,23 +111,28 @@ def merge_column_order(headers: Sequence[Sequence[str]]) -> list[str]:
     return out
 
 
+def _header_order(r) -> tuple:
+    """Most common header layout first, then the oldest."""
+    return (-r["n"], str(r["f"]["entry_date"]), r["f"]["file_path"])
+
+
 def entity_columns(rows: DataFrame) -> list[str]:
-    """Union of the headers of parsed files, oldest snapshot first (distinct headers only reach the driver)."""
-    hs = rows.where(F.col("row_no") == 0).groupBy("header").agg(F.min(F.struct("entry_date", "file_path")).alias("f"))
-    ordered = sorted(hs.collect(), key=lambda r: (str(r["f"]["entry_date"]), r["f"]["file_path"]))
-    return merge_column_order([r["header"] for r in ordered])
+    """Union of the headers of parsed files (distinct headers only reach the driver).
+
+    The most common layout sets the order; a column it lacks goes after its
+    nearest predecessor in the next most common layout that has it.
+    """
+    return columns_by_entity(rows.withColumn("entity", F.lit("_")))["_"] if rows.take(1) else []
 
 
 def columns_by_entity(rows: DataFrame) -> dict[str, list[str]]:
     """:func:`entity_columns` for every entity of parsed rows, in one job."""
     hs = rows.where(F.col("row_no") == 0).groupBy("entity", "header").agg(
-        F.min(F.struct("entry_date", "file_path")).alias("f"))
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("entry_date", "file_path")).alias("f"))
     by: dict[str, list] = {}
     for r in hs.collect():
         by.setdefault(r["entity"], []).append(r)
-    return {e: merge_column_order([r["header"] for r in sorted(rs, key=lambda r: (str(r["f"]["entry_date"]),
-                                                                                 r["f"]["file_path"]))])
-            for e, rs in by.items()}
+    return {e: merge_column_order([r["header"] for r in sorted(rs, key=_header_order)]) for e, rs in by.items()}
 
 
 def bronze_entity_rows(files_df: DataFrame, entity: str, entities: Sequence[str] = ENTITIES) -> DataFrame:
