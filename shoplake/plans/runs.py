@@ -174,9 +174,9 @@ def tenant_purge(spark: SparkSession, folder: str, tenant: str = "5550000000") -
 def archives_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Archives landed to bronze, loaded to silver (all entities) and turned into gold; rows per gold partition."""
     root = new_run_dir(spark, "archives_to_gold")
-    landing.archives_to_bronze(spark, _archives(spark, folder), root)
+    manifest = landing.archives_to_bronze(spark, _archives(spark, folder), root)
     silver_root = files.join(root, "silver")
-    silver.bronze_to_silver(spark, landing.read_landed(spark, root), silver_root, root, ENTITIES)
+    silver.bronze_to_silver(spark, landing.read_landed(spark, root, manifest), silver_root, root, ENTITIES)
     present = [t for t in gold.GOLD_TABLES if files.exists(files.join(silver_root, t))]
     return gold.silver_root_to_gold(spark, silver_root, f"gold_{run_tag()}", files.join(root, "gold"), present)
 
