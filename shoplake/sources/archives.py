@@ -60,17 +60,25 @@ def _read_member(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[bool, str
 
 
 def _explode(batches, stage_root: str | None):
-    """mapInArrow body: one output row per archive entry (or one row for an unreadable archive)."""
+    """mapInArrow body: one output row per archive entry (or one row for an unreadable archive).
+
+    ``archive_name`` and ``uploaded_at`` are copied through with their input
+    Arrow types, so no join back to the archive list is needed.
+    """
     fs = stage_dir = None
     if stage_root:
         fs, stage_dir = files.resolve(stage_root)
     for batch in batches:
+        schema = pa.schema([*_ARROW, batch.schema.field("archive_name"), batch.schema.field("uploaded_at")])
+        names = schema.names
         cols = batch.to_pydict()
-        for aid, content in zip(cols["archive_id"], cols["content"]):
-            out = {k: [] for k in _ARROW.names}
+        for aid, name, up, content in zip(cols["archive_id"], cols["archive_name"], cols["uploaded_at"],
+                                          cols["content"]):
+            out = {k: [] for k in names}
 
             def add(**row):
-                for k in _ARROW.names:
+                row.update(archive_name=name, uploaded_at=up)
+                for k in names:
                     out[k].append(row.get(k))
 
             try:
@@ -78,7 +86,7 @@ def _explode(batches, stage_root: str | None):
                 infos = zf.infolist()
             except Exception:
                 add(archive_id=aid, readable=False, archive_ok=False)
-                yield pa.RecordBatch.from_pydict(out, schema=_ARROW)
+                yield pa.RecordBatch.from_pydict(out, schema=schema)
                 continue
             checked = []
             for info in infos:
@@ -98,10 +106,10 @@ def _explode(batches, stage_root: str | None):
                     crc32=info.CRC & 0xFFFFFFFF, member_ok=ok if not is_dir else None, content_hash=fp,
                     staged_path=staged)
                 if staged is not None:
-                    yield pa.RecordBatch.from_pydict(out, schema=_ARROW)
-                    out = {k: [] for k in _ARROW.names}
+                    yield pa.RecordBatch.from_pydict(out, schema=schema)
+                    out = {k: [] for k in names}
             if out["archive_id"]:
-                yield pa.RecordBatch.from_pydict(out, schema=_ARROW)
+                yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
 def explode_archives(archives: DataFrame, stage_root: str | None = None) -> DataFrame:
@@ -111,10 +119,10 @@ def explode_archives(archives: DataFrame, stage_root: str | None = None) -> Data
     decompresses with a matching CRC.  With ``stage_root`` every file member of
     a sound archive is also written there, and ``staged_path`` names the copy.
     """
-    src = files.spread(archives.select("archive_id", "content"), "archive_id")
-    exploded = src.mapInArrow(lambda it: _explode(it, stage_root), MEMBER_SCHEMA)
-    meta = archives.select("archive_id", "archive_name", "uploaded_at")
-    return exploded.join(meta, "archive_id")
+    src = files.spread(archives.select("archive_id", "archive_name", "uploaded_at", "content"), "archive_id")
+    up_type = src.schema["uploaded_at"].dataType.simpleString()
+    schema = f"{MEMBER_SCHEMA}, archive_name string, uploaded_at {up_type}"
+    return src.mapInArrow(lambda it: _explode(it, stage_root), schema)
 
 
 def entries(exploded: DataFrame) -> DataFrame:
