@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from shoplake.operators import bronze_reports as br
 from shoplake.plans import gold, silver
 from shoplake.sources.csv_files import csv_rows

@@ -4,8 +4,6 @@ import datetime as dt
 import re
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from shoplake.functions.paths import folder_date, rejection_reason
 from shoplake.functions.values import day, mobile_key, money, qty, whole
 
