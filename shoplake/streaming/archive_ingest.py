@@ -79,9 +79,14 @@ def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 
 def start_archive_ingest(spark: SparkSession, arrivals: str, root: str, checkpoint: str,
-                         max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start landing archives arriving under ``arrivals`` into ``root``; returns the running query."""
-    stream = (spark.readStream.schema(ARCHIVE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+                         max_files_per_trigger: int = 1, available_now: bool = True,
+                         schema: str = ARCHIVE_SCHEMA) -> StreamingQuery:
+    """Start landing archives arriving under ``arrivals`` into ``root``; returns the running query.
+
+    ``available_now`` processes what has arrived and stops (a restartable
+    batch-style run); otherwise the query keeps polling every minute.
+    """
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(arrivals))
     writer = stream.writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, root)).option(
         "checkpointLocation", checkpoint)

@@ -24,9 +24,9 @@ FILE_SCHEMA = "file_path string, size bigint, modified_at timestamp_ntz, content
 
 def start_bronze_ingest(spark: SparkSession, arrivals: str, silver_root: str, work_root: str, checkpoint: str,
                         entities: Sequence[str] = ENTITIES, max_files_per_trigger: int = 1,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, schema: str = FILE_SCHEMA) -> StreamingQuery:
     """Start loading files arriving under ``arrivals`` into ``silver_root``; returns the running query."""
-    stream = (spark.readStream.schema(FILE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(arrivals))
 
     def load(batch, batch_id):
