@@ -24,8 +24,15 @@ DATE = "entry_date"
 
 
 def latest_dates(df: DataFrame) -> DataFrame:
-    """(mobile_number, entry_date) of every tenant's newest snapshot."""
-    return df.groupBy(TENANT).agg(F.max(DATE).alias(DATE))
+    """(mobile_number, entry_date) of every tenant's newest snapshot.
+
+    The range bound is always true; it marks this side as a filter so that,
+    on a lake partitioned by tenant and date, Spark's dynamic partition
+    pruning cuts the joined scan down to the newest snapshots at runtime
+    instead of reading every snapshot's files.
+    """
+    newest = df.groupBy(TENANT).agg(F.max(DATE).alias(DATE))
+    return newest.where(F.col(DATE) <= F.lit("9999-12-31").cast("date"))
 
 
 def latest_snapshot(df: DataFrame) -> DataFrame:
