@@ -85,3 +85,18 @@ def test_silver_aligns_by_name_and_reloads_one_snapshot(spark, scratch):
         allowMissingColumns=True)
     keys = {(r.source_system, r.bill_id): r.global_bill_id for r in gold.gold_rows(bills).collect()}
     assert keys[("0123", "1")] == "0123_1" and keys[("123", "3")] == "123_3" and keys[("9", None)] == "9"
+
+
+def test_failed_entity_write_is_reported_and_others_load(spark, scratch):
+    import os
+
+    f = files_df(spark, [
+        (key("1", "2025-01-01", "bills.csv"), b"bill_id,total\n1,10\n"),
+        (key("1", "2025-01-01", "customers.csv"), b"customer_id\n7\n"),
+    ])
+    os.makedirs(scratch + "/silver")
+    with open(scratch + "/silver/bills", "w") as fh:  # a plain file where the bills folder should be
+        fh.write("x")
+    rep = {(r.entity, r.status, r.n_rows) for r in silver.bronze_to_silver(spark, f, scratch + "/silver", scratch)
+           .where("entity IN ('bills', 'customers')").collect()}
+    assert rep == {("bills", "failed", 0), ("customers", "loaded", 1)}
