@@ -34,6 +34,16 @@ def bronze_inventory(files_df: DataFrame, entities: Sequence[str] = ENTITIES) ->
     return inv.select("file_path", "tenant", "entry_date", "file_name", "entity", "size")
 
 
+def snapshot_folders(files_df: DataFrame) -> DataFrame:
+    """Distinct (tenant, entry_date) of every file under ``bronze/raw/mobile_number=T/entry_date=D/`` (any depth)."""
+    pat = r"^bronze/raw/mobile_number=([^/]+)/entry_date=([^/]+)/.+"
+    d = F.regexp_extract("file_path", pat, 2)
+    f = files_df.where(F.col("file_path").rlike(pat)).select(
+        F.regexp_extract("file_path", pat, 1).alias("tenant"),
+        F.when(d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(d, "yyyy-MM-dd")).alias("entry_date"))
+    return f.where(F.col("entry_date").isNotNull()).distinct()
+
+
 def entity_files(files_df: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
     """Snapshot files named ``<entity>.csv`` with their bytes and listing columns (no join: same rows).
 
