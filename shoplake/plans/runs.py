@@ -160,15 +160,7 @@ def tenant_purge(spark: SparkSession, folder: str, tenant: str = "5550000000") -
     gold_db, pub_db = f"gold_{run_tag()}", f"published_{run_tag()}"
     gold.silver_root_to_gold(spark, silver_root, gold_db, gold_root)
     publish.gold_to_published(spark, gold_root, pub_db, pub_root)
-    before = tenants.silver_row_counts(spark, silver_root, SILVER_SOURCES)
-    for e in SILVER_SOURCES:
-        tenants.drop_tenant_partitions(spark, files.join(silver_root, e), "mobile_number", tenant,
-                                       ["mobile_number", "entry_date"])
-    gold.silver_root_to_gold(spark, silver_root, gold_db, gold_root)
-    publish.gold_to_published(spark, gold_root, pub_db, pub_root)
-    after = tenants.silver_row_counts(spark, silver_root, SILVER_SOURCES)
-    rows = [(e, before[e], after[e]) for e in SILVER_SOURCES]
-    return spark.createDataFrame(rows, "table_name string, n_before bigint, n_after bigint")
+    return tenants.purge_tenant(spark, tenant, silver_root, SILVER_SOURCES, gold_db, gold_root, pub_db, pub_root)
 
 
 def archives_to_gold(spark: SparkSession, folder: str) -> DataFrame:
