@@ -188,6 +188,19 @@ def ledger_features(udhari: DataFrame, customers: DataFrame, bills: DataFrame, o
         "label", F.coalesce("label", F.lit(0.0)))
 
 
+def risk_features(udhari: DataFrame, customers: DataFrame, bills: DataFrame) -> DataFrame:
+    """Ledger features standardised per shop, with the overdue label."""
+    return _zscore(ledger_features(udhari, customers, bills), RISK_FEATURES)
+
+
+def fit_risk_model(features: DataFrame):
+    """Logistic regression of the overdue label on the standardised ledger features."""
+    zcols = [f"{c}_z" for c in RISK_FEATURES]
+    pipe = Pipeline(stages=[VectorAssembler(inputCols=zcols, outputCol="features"),
+                            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01)])
+    return pipe.fit(features)
+
+
 def repayment_risk_scores(udhari: DataFrame, customers: DataFrame, bills: DataFrame) -> DataFrame:
     """Probability that a customer's credit goes more than 90 days past due, from a logistic model.
 
@@ -196,14 +209,11 @@ def repayment_risk_scores(udhari: DataFrame, customers: DataFrame, bills: DataFr
     credit limit), standardised per shop, relates to having a long-overdue
     bill; every credit customer is then scored.
     """
-    feats = _zscore(ledger_features(udhari, customers, bills), RISK_FEATURES)
-    zcols = [f"{c}_z" for c in RISK_FEATURES]
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=zcols, outputCol="features"),
-                            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01)])
+    feats = risk_features(udhari, customers, bills)
     if feats.select("label").distinct().count() < 2:
         scored = feats.withColumn("risk_score", F.col("label"))
     else:
-        scored = pipe.fit(feats).transform(feats).withColumn("risk_score", vector_to_array("probability")[1])
+        scored = fit_risk_model(feats).transform(feats).withColumn("risk_score", vector_to_array("probability")[1])
     band = F.when(F.col("risk_score") >= 0.66, "high").when(F.col("risk_score") >= 0.33, "medium").otherwise("low")
     return scored.where(F.col("n_credits") > 0).select(
         "tenant", "customer_id", F.col("outstanding").cast(MONEY_TYPE).alias("outstanding"),

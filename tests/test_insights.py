@@ -67,3 +67,15 @@ def test_every_customer_gets_one_named_segment(spark, data_dir):
     rows = seg.collect()
     assert len(rows) == len({(r.tenant, r.customer_id) for r in rows}) > 0
     assert {r.segment_name for r in rows} <= {"lapsing", "credit_reliant", "high_value", "regular"}
+
+
+def test_risk_model_ranks_held_out_customers(spark, data_dir):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    d = str(data_dir / "sf0.01")
+    feats = insights.risk_features(*(spark.read.parquet(f"{d}/{t}.parquet")
+                                     for t in ("silver_udhari_records", "silver_customers", "silver_bills")))
+    train, held_out = feats.randomSplit([0.5, 0.5], seed=7)
+    model = insights.fit_risk_model(train)
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(held_out))
+    assert auc > 0.65
