@@ -79,3 +79,22 @@ def test_risk_model_ranks_held_out_customers(spark, data_dir):
     model = insights.fit_risk_model(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(held_out))
     assert auc > 0.65
+
+
+def test_forecast_beats_predicting_nothing_on_held_out_weeks(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from shoplake.functions.values import day
+
+    d = str(data_dir / "sf0.01")
+    items, bills = (spark.read.parquet(f"{d}/{t}.parquet") for t in ("silver_bill_items", "silver_bills"))
+    weekly = insights.weekly_units(items, bills)
+    cut = weekly.groupBy("tenant").agg(F.date_sub(F.max("week"), 7 * 8).alias("cut"))
+    history = bills.join(cut.withColumnRenamed("tenant", "mobile_number"), "mobile_number").where(
+        day("bill_date") <= F.col("cut")).drop("cut")
+    f = insights.product_demand_forecast(items, history)
+    actual = weekly.join(cut, "tenant").where(F.col("week") > F.col("cut")).select(
+        "tenant", "product_id", F.col("week").alias("week_start"), "units")
+    r = f.join(actual, ["tenant", "product_id", "week_start"], "left").fillna(0.0, ["units"]).agg(
+        F.avg(F.abs(F.col("forecast_units") - F.col("units"))).alias("mae"), F.avg("units").alias("zero_mae")).first()
+    assert r.mae < r.zero_mae
