@@ -114,8 +114,8 @@ def weekly_units(items: DataFrame, bills: DataFrame) -> DataFrame:
         F.sum(F.coalesce(qty("quantity"), F.lit(0.0))).alias("units"))
 
 
-def product_demand_forecast(items: DataFrame, bills: DataFrame, horizon: int = 8, recent_weeks: int = 8,
-                            smoothing: float = 1.0) -> DataFrame:
+def product_demand_forecast(items: DataFrame, bills: DataFrame, horizon: int = 8, recent_weeks: int = 13,
+                            smoothing: float = 5.0) -> DataFrame:
     """Weekly units for the next ``horizon`` weeks: recent level times last year's seasonal factor.
 
     level  = mean weekly units over the last ``recent_weeks`` weeks (weeks without sales count as 0);
