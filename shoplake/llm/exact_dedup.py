@@ -37,6 +37,8 @@ def update_state(spark: SparkSession, digests_dir: str, state_dir: str) -> DataF
     """
     session = spark.newSession()  # the state's settings stay out of the caller's session
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Each partition has a store of its own; reserving disk ahead would cost megabytes for each, however small.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     arriving = session.readStream.schema(spark.read.parquet(digests_dir).schema).parquet(digests_dir)
     seen = arriving.groupBy("digest").agg(
