@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from shoplake.functions.paths import ENTITIES, entity_of, parse_bronze_path
-from shoplake.sources.csv_files import align_by_name, csv_rows, csv_stats
+from shoplake.session import new_run_dir
+from shoplake.sources.csv_files import align_by_name, csv_rows, csv_stats, readable
 from shoplake.sources.files import spread
 
 
@@ -148,9 +149,12 @@ def columns_by_entity(rows: DataFrame) -> dict[str, list[str]]:
 def bronze_entity_rows(files_df: DataFrame, entity: str, entities: Sequence[str] = ENTITIES) -> DataFrame:
     """Every data row of the entity's files, aligned by header name, with lineage columns."""
     ef = entity_files(files_df, entities).where(F.col("entity") == entity)
-    rows = csv_rows(ef, keep=("tenant", "entry_date")).withColumn("entry_date", F.col("entry_date").cast("date"))
-    columns = entity_columns(rows)
-    return aligned_with_lineage(rows.where(F.col("row_no") > 0), columns)
+    parsed = csv_rows(ef, keep=("tenant", "entry_date"))
+    path = new_run_dir(files_df.sparkSession, "parsed")  # parsed once, read for the columns, failures and rows
+    parsed.write.parquet(path)
+    rows = files_df.sparkSession.read.schema(parsed.schema).parquet(path).withColumn(
+        "entry_date", F.col("entry_date").cast("date"))
+    return aligned_with_lineage(readable(rows), entity_columns(rows))
 
 
 LINEAGE = ("retailer_id", "entry_date", "mobile_number")
@@ -159,8 +163,13 @@ LINEAGE = ("retailer_id", "entry_date", "mobile_number")
 def aligned_with_lineage(data: DataFrame, columns: Sequence[str]) -> DataFrame:
     """CSV columns by header name plus retailer_id, entry_date and mobile_number from the file's path.
 
-    A CSV column whose name (any case) equals a lineage column is kept as ``source_<name>``.
+    A CSV column whose name (any case) equals a lineage column is kept as ``source_<name>``.  Names that differ only
+    in case are one column, under the first spelling: tables don't tell them apart, and no file has both.
     """
     tmp = align_by_name(data, [*columns], ["tenant", "entry_date"], prefix="__f")
-    out = [F.col(f"__f{i}").alias(f"source_{c}" if c.lower() in LINEAGE else c) for i, c in enumerate(columns)]
+    spellings: dict[str, list[int]] = {}
+    for i, c in enumerate(columns):
+        spellings.setdefault(c.lower(), []).append(i)
+    out = [F.coalesce(*[F.col(f"__f{i}") for i in same]).alias(f"source_{columns[same[0]]}" if low in LINEAGE else columns[same[0]])
+           for low, same in spellings.items()]
     return tmp.select(*out, F.col("tenant").alias("retailer_id"), "entry_date", F.col("tenant").alias("mobile_number"))
