@@ -19,16 +19,15 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def spread(df, *cols):
-    """``df`` hash-partitioned on ``cols`` when it has fewer partitions than the cluster has cores.
+def spread(df, *cols, partitions: int | None = None):
+    """``df`` hash-partitioned on ``cols``, so that every core gets files to decompress or parse.
 
-    Row-per-file inputs (archives, landed CSVs) can arrive in a handful of
-    large partitions; spreading them costs one shuffle of the bytes and lets
-    every core decompress or parse.  Inputs that are already wide are left as
-    they are, so no shuffle is added at scale.
+    Row-per-file inputs (archives, landed CSVs) can arrive in a handful of large partitions.  ``partitions`` defaults
+    to the session's shuffle partitions; 0 leaves an input as it is that is spread well already, and saves the shuffle.
     """
-    n = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= n else df.repartition(n, *cols)
+    if partitions == 0:
+        return df
+    return df.repartition(partitions, *cols) if partitions else df.repartition(*cols)
 
 
 def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
