@@ -12,8 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional minus, digits, optionally a point and one or two decimals.
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 MONEY_TYPE = "decimal(18,2)"
 
 
@@ -44,7 +45,7 @@ def money(c) -> Column:
 
 def is_clean_money(c) -> Column:
     """True when the raw text already is a plain amount with nothing to fix."""
-    return _col(c).rlike(MONEY_PATTERN)
+    return _col(c).rlike(MONEY_PATTERN) & _col(c).try_cast(MONEY_TYPE).isNotNull()
 
 
 def day(c) -> Column:
@@ -57,8 +58,9 @@ def day(c) -> Column:
 
 
 def qty(c) -> Column:
-    """A quantity as a double, or null when the trimmed text is not a number."""
-    return strip_ws(c).try_cast("double")
+    """A quantity as a double, or null when the trimmed text is not a decimal number (``NaN`` and ``5d`` aren't)."""
+    t = strip_ws(c)
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def whole(c) -> Column:
