@@ -1,65 +1,64 @@
-"""Market-basket mining over bill lines with Spark ML's parallel FP-growth.
+"""Products bought together, from bill lines.
 
-A basket is the set of products on one bill.  FP-growth mines frequent
-product sets without generating candidate pairs per basket: transactions are
-split by item into conditional FP-trees that are mined in parallel.  Items
-are prefixed with their shop so that one run mines every shop at once and a
-set never mixes shops; per-shop thresholds are applied to the mined sets.
+A basket is the set of products on one bill.  Pairs and larger sets grow from
+joins of bill lines and grouped counts; products and sets that are too rare in
+their own shop are dropped before the next join, and nothing is collected.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.snapshots import TENANT, latest_distinct
-
-SEP = "\u001f"
+from shoplake.session import ensure_checkpoint_dir
 
 
-def baskets(items: DataFrame) -> DataFrame:
-    """(tenant, bill_id, items) of each shop's newest backup; items are tenant-prefixed product ids."""
+def basket_lines(items: DataFrame) -> DataFrame:
+    """(tenant, bill, product) of each shop's newest backup, once each; lines without a bill id form one basket."""
     it = latest_distinct(items).where(F.col("product_id").isNotNull())
-    return it.groupBy(F.col(TENANT).alias("tenant"), "bill_id").agg(
-        F.collect_set(F.concat(F.col(TENANT), F.lit(SEP), F.col("product_id"))).alias("items"))
-
-
-def mine(basket_df: DataFrame, min_count: int) -> DataFrame:
-    """Every product set (two or more items) contained in at least ``min_count`` baskets.
-
-    ``min_count`` is turned into the fraction FP-growth wants with half a
-    basket of slack, so its ``ceil(fraction * n)`` is exactly ``min_count``.
-    """
-    n = basket_df.count()
-    if n == 0:
-        return basket_df.sparkSession.createDataFrame([], "tenant string, items array<string>, support bigint")
-    frac = min(1.0, (min_count - 0.5) / n)
-    model = FPGrowth(itemsCol="items", minSupport=frac, minConfidence=1.0).fit(basket_df.select("items"))
-    sets = model.freqItemsets.where(F.size("items") >= 2)
-    return sets.select(
-        F.substring_index(F.col("items")[0], SEP, 1).alias("tenant"),
-        F.array_sort(F.transform("items", lambda x: F.substring_index(x, SEP, -1))).alias("items"),
-        F.col("freq").alias("support"),
-    )
+    bill = F.when(F.col("bill_id").isNull(), F.lit("-")).otherwise(F.concat(F.lit("+"), "bill_id"))
+    return it.select(F.col(TENANT).alias("tenant"), bill.alias("bill"), F.col("product_id").alias("product")).distinct()
 
 
 def market_basket_pairs(items: DataFrame, min_bills: int = 3) -> DataFrame:
     """Product pairs bought together on at least ``min_bills`` bills of a shop."""
-    b = baskets(items)
-    pairs = mine(b.where(F.size("items") >= 2), min_bills).where(F.size("items") == 2)
-    return pairs.select("tenant", F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"),
-                        F.col("support").alias("n_bills"))
+    lines = basket_lines(items)
+    often = lines.groupBy("tenant", "product").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_bills)
+    lines = lines.join(often.drop("n"), ["tenant", "product"], "left_semi")
+    first, second = (lines.withColumnRenamed("product", c) for c in ("product_a", "product_b"))
+    pairs = first.join(second, ["tenant", "bill"]).where("product_a < product_b")
+    return pairs.groupBy("tenant", "product_a", "product_b").agg(F.count(F.lit(1)).alias("n_bills")).where(
+        F.col("n_bills") >= min_bills)
 
 
 def frequent_product_sets(items: DataFrame, min_share: float = 0.02, min_floor: int = 3) -> DataFrame:
-    """Every product set bought together in at least max(min_floor, ceil(min_share x baskets)) baskets of a shop."""
-    b = baskets(items)
-    per_shop = b.groupBy("tenant").agg(F.count(F.lit(1)).alias("n_baskets")).withColumn(
-        "min_support", F.greatest(F.lit(min_floor), F.ceil(F.lit(min_share) * F.col("n_baskets"))))
-    lowest = per_shop.agg(F.min("min_support")).first()[0]
-    if lowest is None:
-        return b.sparkSession.createDataFrame([], "tenant string, items array<string>, size int, support bigint")
-    sets = mine(b.where(F.size("items") >= 2), int(lowest))
-    j = sets.join(per_shop, "tenant").where(F.col("support") >= F.col("min_support"))
-    return j.select("tenant", "items", F.size("items").cast("int").alias("size"), "support")
+    """Every product set bought together in at least max(min_floor, ceil(min_share x baskets)) baskets of a shop.
+
+    Sets grow by one product at a time, in text order, inside the baskets that hold them; each size keeps only the
+    sets that reach their own shop's threshold.
+    """
+    ensure_checkpoint_dir(items.sparkSession)
+    lines = basket_lines(items).checkpoint()
+    floors = lines.groupBy("tenant").agg(F.count_distinct("bill").alias("n")).select(
+        "tenant", F.greatest(F.lit(min_floor), F.ceil(F.lit(min_share) * F.col("n"))).alias("min_support"))
+
+    def enough(held: DataFrame) -> DataFrame:
+        counts = held.groupBy("tenant", "items").agg(F.count(F.lit(1)).alias("support"))
+        return counts.join(floors, "tenant").where("support >= min_support").drop("min_support").checkpoint()
+
+    held = lines.select("tenant", "bill", F.array("product").alias("items"))
+    often, found = enough(held), []
+    more = held.join(often, ["tenant", "items"], "left_semi").select("tenant", "bill", F.col("items")[0].alias("product"))
+    while True:
+        found.append(often)
+        if often.isEmpty():
+            break
+        held = held.join(often, ["tenant", "items"], "left_semi").join(more, ["tenant", "bill"]).where(
+            F.col("product") > F.element_at("items", -1)).select(
+                "tenant", "bill", F.concat("items", F.array("product")).alias("items")).checkpoint()
+        often = enough(held)
+    sets = reduce(DataFrame.unionByName, found[1:] or found)
+    return sets.select("tenant", "items", F.size("items").cast("int").alias("size"), "support")
