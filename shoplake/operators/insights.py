@@ -223,8 +223,14 @@ def repayment_risk_scores(udhari: DataFrame, customers: DataFrame, bills: DataFr
 
 # --- sales anomalies ------------------------------------------------------------------------------------
 
-def _robust_z(x: Column, med: Column, mad: Column) -> Column:
-    return F.when(mad > 0, F.lit(0.6745) * (x - med) / mad).otherwise(F.lit(0.0))
+def _robust_z(x: Column, med: Column, mad: Column, mean_dev: Column) -> Column:
+    """Distance from the median in units of a usual deviation.
+
+    Where more than half of the days are alike, as with credit in most shops, the median deviation is 0 and the mean
+    deviation stands in; both factors make the unit a standard deviation for normal data.
+    """
+    return (F.when(mad > 0, F.lit(0.6745) * (x - med) / mad)
+            .when(mean_dev > 0, F.lit(0.7979) * (x - med) / mean_dev).otherwise(F.lit(0.0)))
 
 
 def sales_anomaly_flags(bills: DataFrame, threshold: float = 3.5) -> DataFrame:
@@ -242,10 +248,11 @@ def sales_anomaly_flags(bills: DataFrame, threshold: float = 3.5) -> DataFrame:
     d = daily.join(med, "tenant").withColumns({
         "rev_dev": F.abs(F.col("revenue") - F.col("rev_med")), "cr_dev": F.abs(F.col("credit_given") - F.col("cr_med"))})
     mad = d.groupBy("tenant").agg(F.percentile_approx("rev_dev", 0.5, 10000).alias("rev_mad"),
-                                  F.percentile_approx("cr_dev", 0.5, 10000).alias("cr_mad"))
+                                  F.percentile_approx("cr_dev", 0.5, 10000).alias("cr_mad"),
+                                  F.avg("rev_dev").alias("rev_avg"), F.avg("cr_dev").alias("cr_avg"))
     z = d.join(mad, "tenant").withColumns({
-        "revenue_z": _robust_z(F.col("revenue"), F.col("rev_med"), F.col("rev_mad")),
-        "credit_z": _robust_z(F.col("credit_given"), F.col("cr_med"), F.col("cr_mad"))})
+        "revenue_z": _robust_z(F.col("revenue"), F.col("rev_med"), F.col("rev_mad"), F.col("rev_avg")),
+        "credit_z": _robust_z(F.col("credit_given"), F.col("cr_med"), F.col("cr_mad"), F.col("cr_avg"))})
     reason = F.concat_ws(",", F.when(F.col("revenue_z") > threshold, "sales_high"),
                          F.when(F.col("revenue_z") < -threshold, "sales_low"),
                          F.when(F.col("credit_z") > threshold, "credit_high"))
