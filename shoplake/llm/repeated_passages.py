@@ -86,11 +86,10 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     Rows that repeat an id count as one document; rows without an id are left alone, since nothing could name them.
     """
     found = stored(hashed_units(docs.where(F.col(id_col).isNotNull()), id_col, text_col, min_words), "passages")
-    # First only digests are counted, summed up before the shuffle; few of them repeat.
-    often = found.groupBy("high", "low").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    repeats = found.join(often, ["high", "low"])
-    first = repeats.groupBy("high", "low").agg(F.min(F.struct("id", "start")).alias("first"))
-    again = repeats.join(first, ["high", "low"]).where(F.struct("id", "start") != F.col("first"))
+    # Reading the repeated digests back lets Spark shuffle both sides anew, and so split a very common passage over tasks.
+    kept = stored(found.groupBy("high", "low").agg(
+        F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated")
+    again = found.join(kept, ["high", "low"]).where(F.struct("id", "start") != F.col("first"))
     spans = again.groupBy("id").agg(F.sort_array(F.collect_set(F.struct(
         "start", "end", F.col("first")["id"].alias("first_id"), F.col("first")["start"].alias("first_start")))).alias(
             "spans"))
