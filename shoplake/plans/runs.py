@@ -160,7 +160,7 @@ def tenant_purge(spark: SparkSession, folder: str, tenant: str = "5550000000") -
     gold_db, pub_db = f"gold_{run_tag()}", f"published_{run_tag()}"
     gold.silver_root_to_gold(spark, silver_root, gold_db, gold_root)
     publish.gold_to_published(spark, gold_root, pub_db, pub_root)
-    return tenants.purge_tenant(spark, tenant, silver_root, SILVER_SOURCES, gold_db, gold_root, pub_db, pub_root)
+    return tenants.purge_tenant(spark, tenant, silver_root, SILVER_SOURCES, gold_db, pub_db)
 
 
 def archives_to_gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,13 +176,12 @@ def archives_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 # --- typed and historised tables ------------------------------------------------------------------------
 
 def typed_bills(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed bills: valid rows to one table, rows with a problem to a quarantine table; both read back."""
+    """Typed bills, written once: valid rows to one partition, rows with a problem to a quarantine partition."""
     root = new_run_dir(spark, "typed_bills")
     t = quality.typed_bills(read_table(spark, folder, "silver_bills"))
-    t.where(F.col("problem").isNull()).write.mode("overwrite").parquet(files.join(root, "typed_bills"))
-    t.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(files.join(root, "bills_quarantine"))
-    return spark.read.parquet(files.join(root, "typed_bills")).unionByName(
-        spark.read.parquet(files.join(root, "bills_quarantine")))
+    path = files.join(root, "typed_bills")
+    t.withColumn("quarantined", F.col("problem").isNotNull()).write.partitionBy("quarantined").parquet(path)
+    return spark.read.schema(t.schema).parquet(path).select(*t.columns)
 
 
 def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:

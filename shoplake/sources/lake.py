@@ -3,8 +3,9 @@
 Silver and gold are Hive-style partitioned Parquet datasets.  Partition
 values are read back with pinned types: the tenant is text (partition type
 inference would turn ``0123`` into ``123`` and merge two shops) and the
-snapshot date is a date.  Schemas are merged across snapshots so a column
-that only newer backups have is kept and reads as null for older ones.
+snapshot date is a date.  Silver grows by snapshots, so its schemas are
+merged: a column that only newer backups have is kept and reads as null for
+older ones.  A gold table is always written as a whole; one file tells its columns.
 """
 
 from __future__ import annotations
@@ -20,17 +21,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def partitioned_schema(spark: SparkSession, path: str, partition_cols: list[str]) -> T.StructType:
-    """Merged data schema of a partitioned dataset with the partition columns typed by us."""
-    merged = spark.read.option("mergeSchema", "true").option("basePath", path).parquet(path).schema
-    fields = [f for f in merged.fields if f.name not in partition_cols]
+def partitioned_schema(spark: SparkSession, path: str, partition_cols: list[str], merge: bool = True) -> T.StructType:
+    """Data schema of a partitioned dataset with the partition columns typed by us; ``merge`` reads every footer."""
+    found = spark.read.option("mergeSchema", str(merge).lower()).option("basePath", path).parquet(path).schema
+    fields = [f for f in found.fields if f.name not in partition_cols]
     fields += [T.StructField(c, TENANT_TYPES.get(c, T.StringType()), True) for c in partition_cols]
     return T.StructType(fields)
 
 
-def read_partitioned(spark: SparkSession, path: str, partition_cols: list[str]) -> DataFrame:
-    """Read a partitioned Parquet dataset with merged columns and pinned partition types."""
-    schema = partitioned_schema(spark, path, partition_cols)
+def read_partitioned(spark: SparkSession, path: str, partition_cols: list[str], merge: bool = True) -> DataFrame:
+    """Read a partitioned Parquet dataset with pinned partition types, and merged columns unless told otherwise."""
+    schema = partitioned_schema(spark, path, partition_cols, merge)
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
@@ -41,4 +42,4 @@ def read_silver(spark: SparkSession, silver_root: str, entity: str) -> DataFrame
 
 def read_gold(spark: SparkSession, gold_root: str, table: str) -> DataFrame:
     """A gold table by path, without going through the catalog."""
-    return read_partitioned(spark, f"{gold_root.rstrip('/')}/{table}", ["source_system", "entry_date"])
+    return read_partitioned(spark, f"{gold_root.rstrip('/')}/{table}", ["source_system", "entry_date"], merge=False)
