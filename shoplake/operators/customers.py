@@ -17,7 +17,7 @@ from pyspark.sql import Window
 from shoplake.functions.keys import global_key
 from shoplake.functions.values import mobile_key
 from shoplake.operators.snapshots import (
-    CUSTOMER_ATTRS, DATE, TENANT, customer_versions, latest_dates, latest_distinct, snapshot_dates,
+    CUSTOMER_ATTRS, DATE, TENANT, customer_versions, latest_dates, latest_distinct, latest_snapshot, snapshot_dates,
     with_next_date, with_previous_date,
 )
 
@@ -28,8 +28,7 @@ def _attrs() -> Column:
 
 def current_customers(customers: DataFrame) -> DataFrame:
     """Each shop's customers as of its newest backup, with global keys."""
-    v = customer_versions(customers).join(latest_dates(customers), [TENANT, DATE], "left_semi")
-    return v.select(
+    return customer_versions(latest_snapshot(customers)).select(
         F.col(TENANT).alias("tenant"), "customer_id", global_key(TENANT, "customer_id").alias("global_customer_id"),
         *CUSTOMER_ATTRS, "created_at", F.col(DATE).alias("as_of"),
     )
@@ -38,9 +37,8 @@ def current_customers(customers: DataFrame) -> DataFrame:
 def customers_as_of(customers: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Each shop's customer list from its newest backup taken on or before ``as_of``."""
     d = F.lit(as_of).cast("date")
-    dates = customers.where(F.col(DATE) <= d).groupBy(TENANT).agg(F.max(DATE).alias(DATE))
-    v = customer_versions(customers.where(F.col(DATE) <= d)).join(dates, [TENANT, DATE], "left_semi")
-    return v.select(F.col(TENANT).alias("tenant"), "customer_id", *CUSTOMER_ATTRS, F.col(DATE).alias("snapshot_date"))
+    return customer_versions(latest_snapshot(customers.where(F.col(DATE) <= d))).select(
+        F.col(TENANT).alias("tenant"), "customer_id", *CUSTOMER_ATTRS, F.col(DATE).alias("snapshot_date"))
 
 
 def customer_snapshot_changes(customers: DataFrame) -> DataFrame:
