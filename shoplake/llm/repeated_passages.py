@@ -1,62 +1,131 @@
 """Find and remove passages that repeat across documents.
 
-A text is cut into lines and sentences, and at each of them starts a paragraph
-unit: as many sentences as it takes to reach ``min_words`` words.  Units are
-normalised (A-Z in lower case, white space as single spaces) and hashed to 128
-bits; equal digests are grouped over the whole corpus.  The occurrence that
-ranks first, by document id and then position, stays; the others are removed.
-Overlapping units join to one span, so a long passage is reported once, at its
-place in the original text.
+A passage repeats if ``min_words`` or more words in a row stand at an earlier
+place too, wherever in a sentence or line it starts and ends.  Words are
+compared with A-Z in lower case, whatever white space is between them.  Every
+window of ``min_words`` words is hashed to 128 bits, and equal digests are
+grouped over the whole corpus.  The window that ranks first, by document id and
+then position, stays; the others are removed.  Overlapping windows join to one
+span, so a long passage is reported once, at its place in the original text.
+
+Most windows occur once, and a first pass tells most of those apart cheaply.
+Each window has an anchor, the least digest of the half windows in it.  Equal
+windows have equal anchors, and neighbours mostly share theirs, so there are far
+fewer anchors than windows.  Only windows whose anchor repeats are grouped:
+those with a very common anchor in a way that no single task gets them all, the
+others by one sort.
 """
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.text import bind, in_small_lists, stored
-
-SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+$")
-
-
-def units(text: str | None, min_words: int) -> list[tuple[int, int, int, int]]:
-    """(start, end, high, low) of every paragraph unit: code points, end exclusive, and the two halves of its digest."""
-    cut = [(m.start(), m.start() + len(m[0].rstrip()), m[0].encode("utf-8", "surrogatepass").lower().split())
-           for m in SENTENCE.finditer(text or "")]
-    cut = [c for c in cut if c[2]]
-    n_words = np.cumsum([0] + [len(c[2]) for c in cut])
-    if n_words[-1] < min_words:
-        return []
-    parts = [b" ".join(c[2]) for c in cut]
-    at = np.cumsum([0] + [len(p) + 1 for p in parts]).tolist()
-    whole = memoryview(b" ".join(parts))
-    last = np.searchsorted(n_words, n_words[:-1] + min_words).tolist()
-    found = []
-    for i, j in enumerate(last):
-        if j > len(cut):
-            break
-        digest = xxhash.xxh3_128_intdigest(whole[at[i] : at[j] - 1])
-        found.append((cut[i][0], cut[j - 1][1], digest >> 64, digest & 0xFFFFFFFFFFFFFFFF))
-    return found
-
-
-def hashed_units(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """``id``, ``start``, ``end``, ``high`` and ``low`` of every unit of every text."""
+from shoplake.llm.text import bind, in_small_lists, saved, stored
+
+#: Most bits of the table of repeated anchors.  When it fills up, more windows are grouped than need be, but none is lost.
+MOST_SLOTS = 1 << 28
+#: An anchor with more places than this is very common.
+MANY = 1000
+
+
+def _combined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    x = a * np.uint64(0x9E3779B97F4A7C15) + b
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+def _rolled(values: np.ndarray, n: int, join) -> np.ndarray:
+    """``join`` over every ``n`` values in a row, each time made from the first and the last half, which may overlap."""
+    if n == 1:
+        return values
+    half = _rolled(values, (n + 1) // 2, join)
+    return join(half[: len(half) - n // 2], half[n // 2 :])
+
+
+def halves(text: str | None, min_words: int) -> tuple[bytes, np.ndarray, np.ndarray] | None:
+    """The text's bytes, the digests of its half windows, and each window's anchor; None if it has too few words."""
+    data = (text or "").encode("utf-8", "surrogatepass").lower()
+    words = data.split()
+    if len(words) < min_words:
+        return None
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), np.uint64).reshape(-1, 2)
+    half = _rolled(digests, (min_words + 1) // 2, _combined)
+    return data, half, _rolled(np.ascontiguousarray(half[:, 0]), min_words // 2 + 1, np.minimum)
+
+
+def anchors(text: str | None, min_words: int) -> np.ndarray:
+    """The anchors of a text's windows, once for each place where one stands."""
+    if not (found := halves(text, min_words)):
+        return np.empty(0, np.uint64)
+    _, half, least = found
+    around = np.zeros(min_words // 2, np.uint64)
+    return half[half[:, 0] == _rolled(np.concatenate([around, least, around]), min_words // 2 + 1, np.maximum), 0]
+
+
+def windows(text: str | None, min_words: int, slots: np.ndarray) -> np.ndarray:
+    """Rows of start, end, and the two halves of the digest, for windows whose anchor is in ``slots``.
+
+    Start and end count code points, end exclusive.
+    """
+    if not (found := halves(text, min_words)):
+        return np.empty((0, 4), np.uint64)
+    data, half, least = found
+    slot = least & np.uint64(len(slots) * 64 - 1)
+    at = np.flatnonzero(slots[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
+    if not len(at):
+        return np.empty((0, 4), np.uint64)
+    chars = np.frombuffer(data, np.uint8)
+    inside = np.concatenate([[False], (chars != 32) & ((chars < 9) | (chars > 13)), [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    if not data.isascii():
+        edges = np.concatenate([[0], np.cumsum((chars & 0xC0) != 0x80)])[edges]
+    digests = _combined(half[at], half[at + min_words // 2])
+    return np.column_stack([edges[2 * at].astype(np.uint64), edges[2 * (at + min_words) - 1].astype(np.uint64), digests])
+
+
+def repeated_anchors(docs: DataFrame, text_col: str, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables of bits, 64 to a number, where the low bits of an anchor name its bit.
+
+    The second has the bits of very common anchors set, the first those of other repeated ones.
+    """
+    def run(batches):
+        for batch in batches:
+            for texts in in_small_lists(batch.column(0)):
+                found = np.concatenate([anchors(t, min_words) for t in texts])
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["anchor"])
+
+    often = saved(docs.select(F.col(text_col).alias("text")).mapInArrow(run, "anchor bigint").groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("n")).where("n > 1"))
+    n_slots = min(MOST_SLOTS, 1 << max(10, (16 * often.count()).bit_length()))
+    slot = F.col("anchor").bitwiseAND(F.lit(n_slots - 1))
+    bits = often.groupBy(slot.alias("slot")).agg(F.max("n").alias("n")).withColumn(
+        "bit", F.expr("shiftleft(1L, cast(slot & 63 as int))")).groupBy(F.shiftright("slot", 6).alias("at")).agg(
+            *[F.bit_or(F.when(in_, F.col("bit")).otherwise(F.lit(0).cast("long"))) for in_ in (
+                F.col("n") <= MANY, F.col("n") > MANY)]).toArrow()
+    tables = np.zeros((2, n_slots // 64), np.uint64)
+    for table, column in zip(tables, bits.columns[1:]):
+        table[bits["at"].to_numpy()] = column.to_numpy().view(np.uint64)
+    return tables[0], tables[1]
+
+
+def hashed_windows(docs: DataFrame, id_col: str, text_col: str, min_words: int, slots: np.ndarray) -> DataFrame:
+    """``id``, ``start``, ``end``, ``high`` and ``low`` of every window whose anchor is in ``slots``."""
     id_type = docs.schema[id_col].dataType.simpleString()
+    shared = docs.sparkSession.sparkContext.broadcast(slots)
 
     def run(batches):
         for batch in batches:
             n = 0
-            for texts in in_small_lists(batch.column(1)):
-                found = [units(t, min_words) for t in texts]
+            for texts in in_small_lists(batch.column(1), 32):
+                found = [windows(t, min_words, shared.value) for t in texts]
                 row = np.repeat(np.arange(n, n + len(texts)), [len(f) for f in found])
                 n += len(texts)
-                table = np.array([u for f in found for u in f], np.uint64).reshape(-1, 4).view(np.int64)
+                table = np.concatenate(found).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row)), *[pa.array(np.ascontiguousarray(c)) for c in table.T]],
                     ["id", "start", "end", "high", "low"])
@@ -83,16 +152,23 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     """The spans to remove: ``id``, ``start``, ``end``, and where the passage stays, ``first_id``, ``first_start``.
 
     Offsets count code points of the original text.  Texts that are null or shorter than ``min_words`` have no spans.
+    Where a passage overlaps its own first place, as in a word said a hundred times, that place stays whole.
     Rows that repeat an id count as one document; rows without an id are left alone, since nothing could name them.
     """
-    found = stored(hashed_units(docs.where(F.col(id_col).isNotNull()), id_col, text_col, min_words), "passages")
-    # Reading the repeated digests back lets Spark shuffle both sides anew, and so split a very common passage over tasks.
-    kept = stored(found.groupBy("high", "low").agg(
-        F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated")
-    again = found.join(kept, ["high", "low"]).where(F.struct("id", "start") != F.col("first"))
-    spans = again.groupBy("id").agg(F.sort_array(F.collect_set(F.struct(
-        "start", "end", F.col("first")["id"].alias("first_id"), F.col("first")["start"].alias("first_start")))).alias(
-            "spans"))
+    docs = docs.where(F.col(id_col).isNotNull())
+    some, many = [hashed_windows(docs, id_col, text_col, min_words, slots)
+                  for slots in repeated_anchors(docs, text_col, min_words)]
+    place = F.struct("id", "start", "end")
+    ranked = some.withColumn("first", F.first(place).over(Window.partitionBy("high", "low").orderBy("id", "start")))
+    # Reading the very common windows back lets Spark shuffle both sides anew, and so split one of them over tasks.
+    many = stored(many, "passages")
+    kept = stored(many.groupBy("high", "low").agg(F.min(place).alias("first")), "repeated")
+    first = F.col("first")
+    again = ranked.unionByName(many.join(kept, ["high", "low"])).where(
+        (F.col("id") != first["id"]) | (F.col("start") != first["start"]))
+    start = F.when(F.col("id") == first["id"], F.greatest("start", F.least(first["end"], "end"))).otherwise(F.col("start"))
+    spans = again.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(
+        start.alias("start"), "end", first["id"].alias("first_id"), first["start"].alias("first_start")))).alias("spans"))
     return spans.select("id", F.inline(_joined(F.col("spans"))))
 
 
