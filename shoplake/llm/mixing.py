@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.text import saved, words
+from shoplake.llm.text import saved, with_row_address, words
 
 
 def targets(sizes: DataFrame, weights: tuple[float, ...], max_repeat: float) -> DataFrame:
@@ -43,24 +43,26 @@ def _size_class(size: Column) -> Column:
 
 
 def mix(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-        weights: tuple[float, ...] = (5, 2, 1), max_repeat: float = 3.0, seed: int = 7, cells: int = 64) -> DataFrame:
+        weights: tuple[float, ...] = (5, 2, 1), max_repeat: float = 3.0, seed: int = 7, cells: int = 64,
+        keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per row of ``docs``: ``id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``.
 
     Size is the number of words, 0 for a null text.  A null source is a source of its own, the last one.  The same
-    table and seed give the same copies; rows that repeat an id are sampled one by one.
+    table and seed give the same copies; rows that repeat an id are sampled one by one.  The columns of ``docs`` named
+    in ``keep`` come along, and put rows in order that have the same size and id.
     """
     source = F.col(source_col).cast("string")
     rows = saved(docs.select(
         F.col(id_col).alias("id"), source.alias("source"),
         F.when(source.isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), source)).alias("key"),
-        F.size(words(F.coalesce(F.col(text_col), F.lit("")))).cast("long").alias("size"),
+        F.size(words(F.coalesce(F.col(text_col), F.lit("")))).cast("long").alias("size"), *keep,
     ).withColumns({"class": _size_class(F.col("size")), "cell": F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(cells))}))
     goal = targets(rows.groupBy("key").agg(F.sum("size").alias("source_size")), weights, max_repeat)
     counts = rows.groupBy("key", "class", "cell").agg(F.count(F.lit(1)).alias("n"))
     before = F.coalesce(F.sum("n").over(Window.partitionBy("key").orderBy("class", "cell").rowsBetween(
         Window.unboundedPreceding, -1)), F.lit(0))
     starts = counts.select("key", "class", "cell", before.alias("start")).join(goal, "key")
-    within = Window.partitionBy("key", "class", "cell").orderBy("size", "id")
+    within = Window.partitionBy("key", "class", "cell").orderBy("size", "id", *keep)
     ranked = rows.withColumn("rank", F.row_number().over(within) - 1).join(starts, ["key", "class", "cell"])
     # A multiple of 1/4096, so that sums with whole numbers stay exact.
     offset = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(4096)) / 4096.0
@@ -71,11 +73,12 @@ def mix(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", sour
 
     place = F.col("start") + F.col("rank")
     return ranked.select("id", "source", "size", "source_size", "target",
-                         (crossed(place + 1) - crossed(place)).cast("long").alias("copies"))
+                         (crossed(place + 1) - crossed(place)).cast("long").alias("copies"), *keep)
 
 
-def repeat_to_targets(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs``, each as often as :func:`mix` says; rows that share an id must share their text."""
-    copies = mix(docs, id_col=id_col, **options).where("copies > 0").select(
-        F.col("id").alias("_id"), F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("_copy"))
-    return docs.join(copies, docs[id_col].eqNullSafe(copies["_id"])).drop("_id", "_copy")
+def repeat_to_targets(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs``, each as often as :func:`mix` says, also where rows share an id or have none."""
+    docs = with_row_address(docs, "_address")
+    copies = mix(docs, keep=("_address",), **options).where("copies > 0").select(
+        "_address", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("_copy"))
+    return docs.join(copies, "_address").drop("_address", "_copy")
