@@ -35,8 +35,12 @@ NAME_WORDS = {
     "credentials": 1.0, "token": 0.9, "apikey": 0.9, "auth": 0.6, "private": 0.5, "access": 0.4, "key": 0.4,
     "api": 0.4, "signing": 0.4, "encryption": 0.4, "session": 0.3, "pass": 0.6, "pin": 0.4, "salt": 0.5,
 }
-#: Values that only stand in for a secret.
-PLACEHOLDER = re.compile(r"(?i)example|change.?me|placeholder|your|dummy|^(.)\1*$|^(none|null|true|false)$|[<>{}$]")
+#: Values that are nothing but a template to fill in, perhaps after the name of a scheme, or that are no secret at all.
+TEMPLATE = re.compile(
+    r"""((?i:bearer|basic|token)\s+)?(\$\{[\w.]+\}|\$?\{\{[^{}]*\}\}|\{[\w.]*\}|<[\w\s.-]+>|\$[A-Z_][A-Z0-9_]*)|(.)\3*|(?i:none|null|true|false)""")
+#: Words that stand in for a secret, and words that go with them, as in ``your-api-key-here``.
+STAND_INS = {"example", "changeme", "change", "placeholder", "your", "dummy"}
+FILLERS = {"me", "my", "here", "value", "insert", "enter", "the", "a", "this"}
 
 STRING = r""""(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'"""
 TERM = rf"(?:{STRING}|[\w.+/=-]+)"
@@ -57,9 +61,16 @@ def name_score(name: str) -> float:
     return min(1.0, sum(NAME_WORDS.get(p, 0.0) for p in set(re.split(r"[^a-z0-9]+|(?<=[a-z])(?=\d)", parts))))
 
 
+def is_placeholder(value: str) -> bool:
+    """Whether the whole value only stands in for a secret; a real one may hold any symbol or word."""
+    parts = set(re.findall(r"[^\W_]+", value.lower()))
+    return bool(TEMPLATE.fullmatch(value.strip())) or bool(
+        parts & STAND_INS) and parts <= STAND_INS | FILLERS | NAME_WORDS.keys()
+
+
 def literal_score(value: str) -> float:
-    """0 to 1: random-looking values of some length score high, words and placeholders low."""
-    if len(value) < 6 or PLACEHOLDER.search(value) or re.search(r"\s", value):
+    """0 to 1: random-looking values and passphrases of some length score high, single words and placeholders low."""
+    if len(value) < 6 or is_placeholder(value):
         return 0.0
     n = len(value)
     entropy = -sum(c / n * math.log2(c / n) for c in Counter(value).values())
