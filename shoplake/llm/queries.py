@@ -7,6 +7,7 @@ did not learn from.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import (exact_dedup, language_id, mixing, ngram_model, packing, quality_classifier, quality_rules,
-                          repeated_passages, secret_scan, simhash)
+                          repeated_passages, secret_scan, simhash, vector_codes)
 from shoplake.llm.text import id_bucket, saved
 
 
@@ -122,3 +123,14 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return simhash.near_duplicates(_documents(spark, sf_dir)).select(
         F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The short code of every whole vector of ``embeddings``, what it loses, and what its label loses in all."""
+    codes, books = vector_codes.compress(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), carry=("label",))
+    codes = saved(codes)
+    of_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    written = F.array_join(F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return codes.join(of_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        F.col("id").alias("vec_id"), written.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
