@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (exact_dedup, language_id, mixing, ngram_model, packing, quality_classifier, quality_rules,
-                          repeated_passages, secret_scan, simhash, vector_codes)
+from shoplake.llm import (benchmark_overlap, exact_dedup, language_id, mixing, ngram_model, packing, quality_classifier,
+                          quality_rules, repeated_passages, secret_scan, simhash, vector_codes)
 from shoplake.llm.text import id_bucket, saved
 
 
@@ -134,3 +134,11 @@ def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     written = F.array_join(F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
     return codes.join(of_label, F.col("label").eqNullSafe(F.col("_label"))).select(
         F.col("id").alias("vec_id"), written.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items too, and in how many."""
+    found = benchmark_overlap.find_overlap(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

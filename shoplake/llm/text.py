@@ -56,17 +56,38 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _is_file_scan(df: DataFrame) -> bool:
+    """Whether each row of ``df`` is one row of a file: columns may be computed and rows left out, but nothing else."""
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.children().head()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def with_row_address(df: DataFrame, name: str) -> DataFrame:
     """``df`` plus a column that names each row's place: its file and its position there.
 
     The address tells rows apart that repeat each other in every column, and stays the same when the rows are read
-    again.  Rows that don't come straight from files are written to the shared folder first.
+    again.  Rows that aren't just read from files, as after a join or an explode, are written to the shared folder first.
     """
-    address = F.concat_ws("#", F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias(name)
-    try:
-        return df.select("*", address)
-    except AnalysisException:
-        return stored(df, "rows").select("*", address)
+    def addressed(rows: DataFrame) -> DataFrame:
+        place = rows.metadataColumn("_metadata")
+        return rows.select("*", F.concat_ws("#", place["file_path"], place["row_index"]).alias(name))
+
+    if _is_file_scan(df):
+        try:
+            return addressed(df)
+        except AnalysisException:  # a source that doesn't tell places
+            pass
+    return addressed(stored(df, "rows"))
+
+
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with more underscores in front if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
 
 
 def in_small_lists(column, rows: int = 256):
