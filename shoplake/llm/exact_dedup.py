@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.text import SPACES, saved, with_row_address
+from shoplake.llm.text import SPACES, addressed_texts, saved, spare_name, with_row_address
 from shoplake.session import new_run_dir
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -54,16 +54,17 @@ def update_state(spark: SparkSession, digests_dir: str, state_dir: str) -> DataF
 
 
 def exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                     digest: Callable[[Column], Column] = sha256) -> DataFrame:
+                     digest: Callable[[Column], Column] = sha256, address_col: str | None = None) -> DataFrame:
     """One row per row of ``docs``: ``id``, ``address``, ``digest``, ``keep_id``, ``group_size``, ``kept``.
 
     Texts are equal if they are the same after :func:`normalised`.  Of equal texts the row with the smallest id
     stays, rows without an id last; among rows that repeat an id, the first by address stays.  Rows with equal
-    digests but different texts are told apart by comparing the texts themselves.
+    digests but different texts are told apart by comparing the texts themselves.  ``address_col`` names a column of
+    row addresses, if ``docs`` has one.
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "exact-dedup")
-    docs = with_row_address(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "address")
+    docs = addressed_texts(docs, id_col, text_col, address_col)
     text = normalised(F.col("text"))
     docs.select("id", "address", digest(text).alias("digest")).write.parquet(f"{run}/digests")
     rows = spark.read.parquet(f"{run}/digests")
@@ -90,7 +91,7 @@ def exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
 def drop_exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that :func:`exact_duplicates` keeps, with all their columns."""
-    docs = with_row_address(docs, "_address")
-    kept = exact_duplicates(docs, id_col=id_col, text_col=text_col).where("kept").select(
-        F.col("address").alias("_address"))
-    return docs.join(kept, "_address", "left_semi").drop("_address")
+    at = spare_name(docs, "_address")
+    docs = with_row_address(docs, at)
+    kept = exact_duplicates(docs, id_col=id_col, text_col=text_col, address_col=at).where("kept").select(F.col("address").alias(at))
+    return docs.join(kept, at, "left_semi").drop(at)

@@ -11,6 +11,7 @@ prediction should be rejected.
 
 from __future__ import annotations
 
+import re
 import sys
 from dataclasses import dataclass
 from functools import cache
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from shoplake.llm.text import in_small_lists
 
 UNDETERMINED = "und"
-SEGMENT = 1 << 20  # characters worked on at once; longer texts are summed up over segments
+SEGMENT = 1 << 20  # characters worked on at once; longer texts are cut at white space and summed up
+SPACE = re.compile(r"\s")
 
 
 @cache
@@ -58,8 +60,12 @@ class LanguageModel:
 
     def logits(self, text: str) -> np.ndarray | None:
         total, n = np.zeros(len(self.languages)), 0
-        for i in range(0, len(text), SEGMENT):
-            ids = subwords(text[i : i + SEGMENT], len(self.weights).bit_length() - 1)
+        at = 0
+        while at < len(text):
+            space = SPACE.search(text, at + SEGMENT)
+            to = space.start() if space else len(text)
+            ids = subwords(text[at:to], len(self.weights).bit_length() - 1)
+            at = to
             total += np.ones(len(ids), np.float32) @ self.weights.take(ids, 0)
             n += len(ids)
         return total / n + self.bias if n else None
@@ -136,18 +142,18 @@ def _calibrate(model: LanguageModel, texts: list[str], langs: list[str], max_err
 
 
 def learn(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          per_language: int = 400, max_languages: int = 200, **options) -> LanguageModel:
-    """Fit on about ``per_language`` documents of each of the ``max_languages`` most frequent languages.
+          per_language: int = 400, **options) -> LanguageModel:
+    """Fit on about ``per_language`` documents of every language that occurs.
 
     Rows are chosen by a hash of their id, so the same table gives the same model.  Rows without text or language
     are left out.
     """
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
+    counts = rows.groupBy("lang").count()
     chance = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) * F.col("count") < per_language * 1_000_000
-    sample = rows.join(F.broadcast(counts), "lang").where(chance).select("id", "lang", "text")
-    found = sorted(sample.limit(2 * per_language * max_languages).collect(),
+    sample = rows.join(counts, "lang").where(chance).select("id", "lang", "text")
+    found = sorted(sample.collect(),
                    key=lambda r: (r.id is None, r.id, r.lang, r.text))
     return fit([r.text for r in found], [r.lang for r in found], **options)
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.text import saved, with_row_address, words
+from shoplake.llm.text import saved, spare_name, with_row_address, words
 
 
 def targets(sizes: DataFrame, weights: tuple[float, ...], max_repeat: float) -> DataFrame:
@@ -78,7 +78,9 @@ def mix(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", sour
 
 def repeat_to_targets(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, each as often as :func:`mix` says, also where rows share an id or have none."""
-    docs = with_row_address(docs, "_address")
-    copies = mix(docs, keep=("_address",), **options).where("copies > 0").select(
-        "_address", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("_copy"))
-    return docs.join(copies, "_address").drop("_address", "_copy")
+    at = spare_name(docs, "_address")
+    docs = with_row_address(docs, at)
+    copy = spare_name(docs, "_copy")
+    copies = mix(docs, keep=(at,), **options).where("copies > 0").select(
+        at, F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias(copy))
+    return docs.join(copies, at).drop(at, copy)

@@ -174,6 +174,8 @@ def train(texts: DataFrame, *, text_col: str = "text", folder: str | None = None
     bits = max(1, (partitions - 1).bit_length())
     texts = texts.select(F.col(text_col).alias("text"))
     words = _train_words(texts, path, bits, partitions)
+    if words[0] << bits > 1 << 31:
+        raise ValueError(f"{words[2]} distinct words are too many: two word ids must fit into one key")
     model = _train_pairs(texts, NgramModel(path, bits, bits + 2, *words), partitions)
     return model
 

@@ -12,6 +12,7 @@ the same length, so no task sees more than its own pieces.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
 from functools import cache
 from typing import NamedTuple
@@ -26,17 +27,30 @@ from shoplake.llm.text import in_small_lists, saved
 #: How byte-level BPE cuts a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: More white space in a row than tiktoken's pattern matching has room for.
+LONG_SPACE = re.compile(r"\s{10000}")
+
 
 @cache
 def byte_level_encoder(spec: str) -> Callable[[str], np.ndarray]:
-    """A function from text to token ids, for the JSON text of a byte-level BPE tokenizer without a normalizer.
+    """A function from text to token ids, for the JSON text of a tokenizer.
 
-    The vocabulary is given to tiktoken, which finds the same ids several times faster.  Special tokens in a text
-    become their ids.
+    A byte-level BPE vocabulary without a normalizer is given to tiktoken, which finds the same ids several times
+    faster.  Other tokenizers, and texts that tiktoken can't take, such as a million spaces in a row, go to the
+    tokenizers library.  Special tokens in a text become their ids.
     """
     import tiktoken
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_str(spec)
+
+    def encode_any(text: str) -> np.ndarray:
+        return np.array(whole.encode(text, add_special_tokens=False).ids, "<u4")
 
     spec = json.loads(spec)
+    cuts = spec["pre_tokenizer"] or {}
+    if spec["normalizer"] or (cuts.get("type"), cuts.get("add_prefix_space"), cuts.get("use_regex", True)) != ("ByteLevel", False, True):
+        return encode_any
     # Byte-level vocabularies write each byte as one visible character: itself, or the next free one from 256 on.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
@@ -46,6 +60,8 @@ def byte_level_encoder(spec: str) -> Callable[[str], np.ndarray]:
     encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(text: str) -> np.ndarray:
+        if LONG_SPACE.search(text):
+            return encode_any(text)
         if any(s in text for s in special):
             return np.array(encoding.encode(text, allowed_special="all"), "<u4")
         return np.array(encoding.encode_ordinary(text), "<u4")

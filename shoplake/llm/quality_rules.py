@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.text import saved, with_row_address
+from shoplake.llm.text import saved, spare_name, with_row_address
 from shoplake.llm.text_statistics import COUNTS, with_counts
 
 
@@ -104,6 +104,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
 
 def drop_rejected(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
-    docs = with_row_address(docs, "_address")
-    kept = judge_quality(docs, labels, id_col=id_col, carry=("_address",), **options).where("kept").select("_address")
-    return docs.join(kept, "_address", "left_semi").drop("_address")
+    at = spare_name(docs, "_address")
+    docs = with_row_address(docs, at)
+    kept = judge_quality(docs, labels, id_col=id_col, carry=(at,), **options).where("kept").select(at)
+    return docs.join(kept, at, "left_semi").drop(at)

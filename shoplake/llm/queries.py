@@ -98,7 +98,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages to remove because an earlier document, or place, has them; one row per span.
 
-    Offsets are those of the original text; ``first_doc_id`` names the document where the passage stays.
+    Offsets are those of the original text; ``first_doc_id`` names an earlier document with the passage.
     """
     return repeated_passages.repeated_passages(_documents(spark, sf_dir)).select(
         F.col("id").alias("doc_id"), "start", "end", F.col("first_id").alias("first_doc_id"), "first_start")

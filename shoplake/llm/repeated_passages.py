@@ -11,9 +11,10 @@ span, so a long passage is reported once, at its place in the original text.
 Most windows occur once, and a first pass tells most of those apart cheaply.
 Each window has an anchor, the least digest of the half windows in it.  Equal
 windows have equal anchors, and neighbours mostly share theirs, so there are far
-fewer anchors than windows.  Only windows whose anchor repeats are grouped:
-those with a very common anchor in a way that no single task gets them all, the
-others by one sort.
+fewer anchors than windows.  Only windows whose anchor repeats are grouped.
+Those with a very common anchor are first compared within many small groups of
+documents, and then the first of each group with those of the others, so no task
+gets all places of a passage that half the corpus has.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from shoplake.llm.text import bind, in_small_lists, saved, stored
 MOST_SLOTS = 1 << 28
 #: An anchor with more places than this is very common.
 MANY = 1000
+#: Groups of documents in which the windows of very common anchors are compared first.
+GROUPS = 4096
 
 
 def _combined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -149,23 +152,24 @@ def _joined(spans: Column) -> Column:
 
 def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                       min_words: int = 40) -> DataFrame:
-    """The spans to remove: ``id``, ``start``, ``end``, and where the passage stays, ``first_id``, ``first_start``.
+    """The spans to remove: ``id``, ``start``, ``end``, and an earlier place, ``first_id``, ``first_start``.
 
-    Offsets count code points of the original text.  Texts that are null or shorter than ``min_words`` have no spans.
+    That place is the first of all, where the passage stays, unless very many documents have it.  Offsets count code points of the original text.  Texts that are null or shorter than ``min_words`` have no spans.
     Where a passage overlaps its own first place, as in a word said a hundred times, that place stays whole.
     Rows that repeat an id count as one document; rows without an id are left alone, since nothing could name them.
     """
     docs = docs.where(F.col(id_col).isNotNull())
     some, many = [hashed_windows(docs, id_col, text_col, min_words, slots)
                   for slots in repeated_anchors(docs, text_col, min_words)]
-    place = F.struct("id", "start", "end")
-    ranked = some.withColumn("first", F.first(place).over(Window.partitionBy("high", "low").orderBy("id", "start")))
-    # Reading the very common windows back lets Spark shuffle both sides anew, and so split one of them over tasks.
-    many = stored(many, "passages")
-    kept = stored(many.groupBy("high", "low").agg(F.min(place).alias("first")), "repeated")
     first = F.col("first")
-    again = ranked.unionByName(many.join(kept, ["high", "low"])).where(
-        (F.col("id") != first["id"]) | (F.col("start") != first["start"]))
+    later = (F.col("id") != first["id"]) | (F.col("start") != first["start"])
+
+    def ranked(windows: DataFrame, *group: str) -> DataFrame:
+        same = Window.partitionBy("high", "low", *group).orderBy("id", "start")
+        return windows.withColumn("first", F.first(F.struct("id", "start", "end")).over(same))
+
+    grouped = stored(ranked(many.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(GROUPS))), "group"), "passages").drop("group")
+    again = ranked(some).unionByName(grouped).where(later).unionByName(ranked(grouped.where(~later)).where(later))
     start = F.when(F.col("id") == first["id"], F.greatest("start", F.least(first["end"], "end"))).otherwise(F.col("start"))
     spans = again.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(
         start.alias("start"), "end", first["id"].alias("first_id"), first["start"].alias("first_start")))).alias("spans"))

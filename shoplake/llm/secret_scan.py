@@ -12,7 +12,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,10 +45,15 @@ TEMPLATE = re.compile(
 STAND_INS = {"example", "changeme", "change", "placeholder", "your", "dummy"}
 FILLERS = {"me", "my", "here", "value", "insert", "enter", "the", "a", "this"}
 
-STRING = r""""(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'"""
-TERM = rf"(?:{STRING}|[\w.+/=-]+)"
-PAIR = re.compile(rf"""([A-Za-z_][\w.-]*)["']?\]?[\x20\t]*(?::=|=>|[:=])[\x20\t]*({TERM}(?:[\x20\t]*[+][\x20\t]*{TERM})*)""")
-TERMS = re.compile(TERM)
+#: A name and the sign that assigns to it.  Names begin where no other name character stands before, so that a long
+#: run of letters is tried once and not from each letter on.
+TARGET = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?\]?[\x20\t]*(:=|=>|[:=])[\x20\t]*""")
+#: What can be assigned: long strings, strings on one line, and bare words, joined by plus signs.
+TERM = re.compile(
+    r'''(?s:"""(?P<a>.*?)"""|\'{3}(?P<b>.*?)\'{3})|"(?P<c>(?:[^"\\\n]|\\.)*+)"|\'(?P<d>(?:[^\'\\\n]|\\.)*+)\'|(?P<word>[\w.+/=-]++)''')
+PLUS = re.compile(r"[\x20\t]*[+][\x20\t]*")
+#: The rest of a line in configuration without quotes: up to white space, or a comma or bracket that ends the value.
+BARE = re.compile(r"""[^\s"',;)\]}]++""")
 
 
 class Span(NamedTuple):
@@ -55,6 +63,7 @@ class Span(NamedTuple):
     score: float
 
 
+@lru_cache(1 << 16)
 def name_score(name: str) -> float:
     """0 to 1 for a name in snake_case, camelCase, kebab-case or dotted form."""
     parts = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name).lower()
@@ -78,24 +87,43 @@ def literal_score(value: str) -> float:
     return min(1.0, entropy / 4) * (1.0 if kinds > 1 else 0.4)
 
 
-def assigned_literals(text: str) -> dict[tuple[int, int], set[str]]:
-    """Every literal's place in the text and the names it was assigned to, directly or through other names."""
-    names: dict[tuple[int, int], set[str]] = {}
-    holds: dict[str, list[tuple[int, int]]] = {}
-    for pair in PAIR.finditer(text):
-        name, own = pair[1], []
-        for term in TERMS.finditer(text, *pair.span(2)):
-            word = term[0]
-            if word[0] in "\"'":
-                own.append((term.start() + 1, term.end() - 1))
-            elif word in holds:
-                own += holds[word]
+def assigned_literals(text: str) -> dict[tuple[int, int], float]:
+    """Every literal's place in the text, and how sensitive the names are that it was assigned to, also through others.
+
+    An assignment points to the earlier ones whose names it uses.  Going through them backwards, each hands its
+    score on to what it uses, so the work grows with the text and not with what names hold.
+    """
+    latest: dict[str, int] = {}  # the last assignment to each name
+    scores: list[float] = []
+    literals: list[set[tuple[int, int]]] = []
+    uses: list[set[int]] = []
+    at = 0
+    while target := TARGET.search(text, at):
+        at, own, used = target.end(), set(), set()
+        while term := TERM.match(text, at):
+            at = term.end()
+            if term.lastgroup != "word":
+                own.add(term.span(term.lastgroup))
+            elif term[0] in latest:
+                used.add(latest[term[0]])
+            elif target[2] == ":" and (bare := BARE.match(text, term.start())).end() > at:
+                own.add(bare.span())
+                at = bare.end()
             else:
-                own.append(term.span())
-        holds[name] = own
-        for place in own:
-            names.setdefault(place, set()).add(name)
-    return names
+                own.add(term.span())
+            if not (plus := PLUS.match(text, at)):
+                break
+            at = plus.end()
+        latest[target[1]] = len(scores)
+        scores.append(name_score(target[1]))
+        literals.append(own)
+        uses.append(used)
+    found: dict[tuple[int, int], float] = {}
+    for i in reversed(range(len(scores))):
+        for j in uses[i]:
+            scores[j] = max(scores[j], scores[i])
+        found |= dict.fromkeys(literals[i], scores[i])
+    return found
 
 
 def find_secrets(text: str | None, threshold: float = 0.5) -> list[Span]:
@@ -106,12 +134,13 @@ def find_secrets(text: str | None, threshold: float = 0.5) -> list[Span]:
     found += [Span(*m.span(), "access", 1.0) for m in ACCESS.finditer(text)]
     found += [Span(*m.span(), "hex", 1.0) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
-        known = [(s.start, s.end) for s in found]
-        for (a, b), names in assigned_literals(text).items():
-            score = max(map(name_score, names))
-            if score and (score := score * literal_score(text[a:b])) >= threshold and not any(
-                    x <= a and b <= y for x, y in known):
-                found.append(Span(a, b, "literal", score))
+        known = sorted((s.start, s.end) for s in found)
+        reach = list(accumulate((end for _, end in known), max))  # how far the spans up to each one go
+        for (a, b), score in assigned_literals(text).items():
+            if score and (score := score * literal_score(text[a:b])) >= threshold:
+                before = bisect_right(known, (a, math.inf))
+                if not before or reach[before - 1] < b:
+                    found.append(Span(a, b, "literal", score))
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 

@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.text import in_small_lists, saved, with_row_address
+from shoplake.llm.text import addressed_texts, in_small_lists, saved, spare_name, with_row_address
 from shoplake.operators.linking import connected_components
 
 MAX_BITS = 3
@@ -192,15 +192,15 @@ def fingerprints(rows: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
-                    max_bits: int = MAX_BITS) -> DataFrame:
+                    max_bits: int = MAX_BITS, address_col: str | None = None) -> DataFrame:
     """One row per row of ``docs``: ``id``, ``address``, ``fp``, ``component_id`` and ``first``.
 
     ``component_id`` is the smallest id that links reach, directly or over others; null only if no such row has an id.
     ``first`` is true for one row of each component, one with that id.  A null text counts as empty; texts without
-    words share fingerprint 0, which is linked like any other.
+    words share fingerprint 0, which is linked like any other.  ``address_col`` names a column of row addresses, if
+    ``docs`` has one.
     """
-    rows = with_row_address(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "address")
-    rows = saved(fingerprints(rows, shingle))
+    rows = saved(fingerprints(addressed_texts(docs, id_col, text_col, address_col), shingle))
     least = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "address")).alias("least")
     nodes = saved(rows.groupBy("fp").agg(least))
     found = saved(links(nodes, max_bits=max_bits))
@@ -218,7 +218,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                          max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` that are the first of their component, with all their columns."""
-    docs = with_row_address(docs, "_address")
-    first = near_duplicates(docs, id_col=id_col, text_col=text_col, shingle=shingle, max_bits=max_bits).where(
-        "first").select(F.col("address").alias("_address"))
-    return docs.join(first, "_address", "left_semi").drop("_address")
+    at = spare_name(docs, "_address")
+    docs = with_row_address(docs, at)
+    first = near_duplicates(docs, id_col=id_col, text_col=text_col, shingle=shingle, max_bits=max_bits,
+                            address_col=at).where("first").select(F.col("address").alias(at))
+    return docs.join(first, at, "left_semi").drop(at)

@@ -82,6 +82,14 @@ def with_row_address(df: DataFrame, name: str) -> DataFrame:
     return addressed(stored(df, "rows"))
 
 
+def addressed_texts(docs: DataFrame, id_col: str, text_col: str, address_col: str | None) -> DataFrame:
+    """``id``, ``text`` and ``address`` of every row; the address is taken from ``address_col`` if that is given."""
+    texts = [F.col(id_col).alias("id"), F.col(text_col).alias("text")]
+    if address_col:
+        return docs.select(*texts, F.col(address_col).alias("address"))
+    return with_row_address(docs.select(*texts), "address")
+
+
 def spare_name(df: DataFrame, name: str) -> str:
     """``name``, with more underscores in front if ``df`` has such a column."""
     taken = {c.lower() for c in df.columns}
