@@ -17,8 +17,7 @@ from pyspark.sql import Window
 
 from shoplake.functions.paths import ENTITIES, entity_of, parse_bronze_path
 from shoplake.session import new_run_dir
-from shoplake.sources.csv_files import align_by_name, csv_rows, csv_stats, readable
-from shoplake.sources.files import spread
+from shoplake.sources.csv_files import align_by_name, csv_rows, csv_stats, failures, readable
 
 
 def _with_path_parts(files_df: DataFrame, entities: Sequence[str], extra: Sequence[str]) -> DataFrame:
@@ -46,13 +45,8 @@ def snapshot_folders(files_df: DataFrame) -> DataFrame:
 
 
 def entity_files(files_df: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
-    """Snapshot files named ``<entity>.csv`` with their bytes and listing columns (no join: same rows).
-
-    An input with fewer partitions than the cluster has cores is spread out
-    by file first, so parsing runs in parallel.
-    """
-    ef = _with_path_parts(files_df, entities, ["size", "modified_at", "content"]).where(F.col("entity").isNotNull())
-    return spread(ef, "file_path")
+    """Snapshot files named ``<entity>.csv`` with their bytes and listing columns (no join: same rows)."""
+    return _with_path_parts(files_df, entities, ["size", "modified_at", "content"]).where(F.col("entity").isNotNull())
 
 
 def files_per_tenant(files_df: DataFrame) -> DataFrame:
@@ -154,7 +148,7 @@ def bronze_entity_rows(files_df: DataFrame, entity: str, entities: Sequence[str]
     parsed.write.parquet(path)
     rows = files_df.sparkSession.read.schema(parsed.schema).parquet(path).withColumn(
         "entry_date", F.col("entry_date").cast("date"))
-    return aligned_with_lineage(readable(rows), entity_columns(rows))
+    return aligned_with_lineage(readable(rows, failures(rows, f"{path}-failed")), entity_columns(rows))
 
 
 LINEAGE = ("retailer_id", "entry_date", "mobile_number")

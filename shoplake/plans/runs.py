@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.paths import ENTITIES
 from shoplake.operators import archive_reports, bronze_reports, customers, quality
-from shoplake.plans import gold, landing, publish, silver, tenants
+from shoplake.plans import gold, landing, publish, run_log, silver, tenants, warehouse
 from shoplake.session import new_run_dir, run_tag
 from shoplake.sources import files
 from shoplake.sources.lake import read_table
@@ -25,13 +25,18 @@ SILVER_SOURCES = ("bills", "bill_items", "customers", "products", "udhari_record
 
 
 def _archives(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "backup_archives")
+    return files.spread(read_table(spark, folder, "backup_archives"), "archive_id")
 
 
 def _bronze(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "bronze_files")
 
 
+def _bronze_content(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files for jobs that parse them, spread over all cores."""
+    return files.spread(_bronze(spark, folder), "file_path")
+
+
 # --- archives -------------------------------------------------------------------------------------------
 
 def archive_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +68,25 @@ def archives_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return landing.manifest_columns(landing.archives_to_bronze(spark, _archives(spark, folder), root))
 
 
+def archive_member_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every object landed from the archives, with the digest of what is stored at its key."""
+    root = new_run_dir(spark, "archive_member_bytes")
+    manifest = landing.archives_to_bronze(spark, _archives(spark, folder), root)
+    return landing.stored_digests(manifest.select("key", "archive_id", "member", "size"), root)
+
+
+def lake_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """All four jobs over the archives, and what happened to every object."""
+    return run_log.run_lake(spark, _archives(spark, folder), new_run_dir(spark, "lake_run"))
+
+
+def sales_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales warehouse written from the silver tables; returns its facts."""
+    root = new_run_dir(spark, "sales_warehouse")
+    tables = [read_table(spark, folder, GOLD_SOURCES[t]) for t in ("bills", "bill_items", "customers", "products")]
+    return warehouse.write_warehouse(spark, *tables, root)["sales"]
+
+
 def archive_mirror(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "archive_mirror")
     return landing.archive_mirror(spark, _archives(spark, folder), root)
@@ -83,24 +107,24 @@ def snapshot_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_header_groups(spark: SparkSession, folder: str) -> DataFrame:
-    return bronze_reports.csv_header_groups(_bronze(spark, folder))
+    return bronze_reports.csv_header_groups(_bronze_content(spark, folder))
 
 
 def csv_dialect_report(spark: SparkSession, folder: str) -> DataFrame:
-    return bronze_reports.csv_dialect_report(_bronze(spark, folder))
+    return bronze_reports.csv_dialect_report(_bronze_content(spark, folder))
 
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
-    return bronze_reports.schema_drift_report(_bronze(spark, folder))
+    return bronze_reports.schema_drift_report(_bronze_content(spark, folder))
 
 
 def bronze_bills_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return bronze_reports.bronze_entity_rows(_bronze(spark, folder), "bills")
+    return bronze_reports.bronze_entity_rows(_bronze_content(spark, folder), "bills")
 
 
 def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "bronze_to_silver")
-    return silver.bronze_to_silver(spark, _bronze(spark, folder), files.join(root, "silver"), root)
+    return silver.bronze_to_silver(spark, _bronze_content(spark, folder), files.join(root, "silver"), root)
 
 
 # --- gold and published ---------------------------------------------------------------------------------

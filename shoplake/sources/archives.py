@@ -1,12 +1,12 @@
 """ZIP backup archives as DataFrames.
 
 An archive is one row (``archive_id, archive_name, uploaded_at, content``),
-as ``spark.read.format("binaryFile")`` or an upload table provides it.  ZIP
-files cannot be split, so one archive is read by one task; parallelism comes
-from the number of archives.  Each archive is opened with Python's
-``zipfile`` inside ``mapInArrow`` and becomes one row per central-directory
-entry.  Every member is decompressed once to check its CRC, so an archive
-whose bytes are damaged is known as a whole before anything is landed.
+as ``spark.read.format("binaryFile")`` or an upload table provides it, and is
+read by one task.  Each archive is opened with Python's ``zipfile`` inside
+``mapInArrow`` and becomes one row per central-directory entry.  Every member
+is decompressed once to check its CRC, so an archive whose bytes are damaged is
+known as a whole before anything is landed.  For archives too large to be a
+value in a row, see :mod:`shoplake.sources.archive_files`.
 """
 
 from __future__ import annotations
@@ -28,38 +28,44 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MEMBER_SCHEMA = (
     "archive_id bigint, readable boolean, archive_ok boolean, "
-    "position int, member string, is_dir boolean, size bigint, crc32 bigint, member_ok boolean, "
-    "content_hash string, staged_path string"
+    "position int, member string, is_dir boolean, size bigint, crc32 bigint, "
+    "content_hash string, staged_path string, error string"
 )
 
 _ARROW = pa.schema([
     ("archive_id", pa.int64()), ("readable", pa.bool_()), ("archive_ok", pa.bool_()), ("position", pa.int32()), ("member", pa.string()),
-    ("is_dir", pa.bool_()), ("size", pa.int64()), ("crc32", pa.int64()), ("member_ok", pa.bool_()),
-    ("content_hash", pa.string()), ("staged_path", pa.string()),
+    ("is_dir", pa.bool_()), ("size", pa.int64()), ("crc32", pa.int64()),
+    ("content_hash", pa.string()), ("staged_path", pa.string()), ("error", pa.string()),
 ])
 
 _CHUNK = 1 << 20
 
 
-def _read_member(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[bool, str | None]:
-    """Decompress one member in chunks; (CRC matched, SHA-256 of the content).
+def read_member(zf: zipfile.ZipFile, info: zipfile.ZipInfo, out=None) -> tuple[str | None, str | None]:
+    """Decompress one member in chunks, into ``out`` if given; (error or None, SHA-256 of the content).
 
     ``zipfile`` checks the stored CRC when the member has been read to its end.
     """
     try:
         h = hashlib.sha256()
         with zf.open(info) as f:
-            while True:
-                chunk = f.read(_CHUNK)
-                if not chunk:
-                    break
+            while chunk := f.read(_CHUNK):
                 h.update(chunk)
-        return True, h.hexdigest()
-    except Exception:
-        return False, None
+                if out:
+                    out.write(chunk)
+        return None, h.hexdigest()
+    except Exception as e:
+        return f"{info.filename}: {type(e).__name__}: {e}", None
 
 
-def _explode(batches, stage_root: str | None):
+def stage_member(zf: zipfile.ZipFile, info: zipfile.ZipInfo, fs, path: str) -> tuple[str | None, str | None]:
+    """:func:`read_member` into the object ``path``."""
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(path) as out:
+        return read_member(zf, info, out)
+
+
+def _explode(batches, stage_root: str | None, check: bool):
     """mapInArrow body: one output row per archive entry (or one row for an unreadable archive).
 
     ``archive_name`` and ``uploaded_at`` are copied through with their input
@@ -70,59 +76,44 @@ def _explode(batches, stage_root: str | None):
         fs, stage_dir = files.resolve(stage_root)
     for batch in batches:
         schema = pa.schema([*_ARROW, batch.schema.field("archive_name"), batch.schema.field("uploaded_at")])
-        names = schema.names
-        cols = batch.to_pydict()
-        for aid, name, up, content in zip(cols["archive_id"], cols["archive_name"], cols["uploaded_at"],
-                                          cols["content"]):
-            out = {k: [] for k in names}
-
-            def add(**row):
-                row.update(archive_name=name, uploaded_at=up)
-                for k in names:
-                    out[k].append(row.get(k))
-
+        for i in range(batch.num_rows):
+            aid, name, up, content = (batch.column(c)[i].as_py() for c in ("archive_id", "archive_name", "uploaded_at", "content"))
+            archive = {"archive_id": aid, "archive_name": name, "uploaded_at": up}
+            rows = []
             try:
                 zf = zipfile.ZipFile(io.BytesIO(content))
-                infos = zf.infolist()
-            except Exception:
-                add(archive_id=aid, readable=False, archive_ok=False)
-                yield pa.RecordBatch.from_pydict(out, schema=schema)
+            except Exception as e:
+                rows.append(archive | {"readable": False, "archive_ok": False, "error": f"{type(e).__name__}: {e}"})
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
                 continue
-            checked = []
-            for info in infos:
-                if info.filename.endswith("/"):
-                    checked.append((True, None))
-                else:
-                    checked.append(_read_member(zf, info))
-            archive_ok = all(ok for ok, _ in checked)
-            for pos, (info, (ok, fp)) in enumerate(zip(infos, checked)):
+            for pos, info in enumerate(zf.infolist()):
                 is_dir = info.filename.endswith("/")
-                staged = None
-                if stage_root and archive_ok and not is_dir:
+                error = digest = staged = None
+                if stage_root and not is_dir:
                     staged = files.join(stage_dir, str(aid), f"{pos}-{files.unique_name()}")
-                    files.write_bytes(fs, staged, zf.read(info))
-                add(archive_id=aid, readable=True, archive_ok=archive_ok,
-                    position=pos, member=info.filename, is_dir=is_dir, size=info.file_size,
-                    crc32=info.CRC & 0xFFFFFFFF, member_ok=ok if not is_dir else None, content_hash=fp,
-                    staged_path=staged)
-                if staged is not None:
-                    yield pa.RecordBatch.from_pydict(out, schema=schema)
-                    out = {k: [] for k in names}
-            if out["archive_id"]:
-                yield pa.RecordBatch.from_pydict(out, schema=schema)
-
-
-def explode_archives(archives: DataFrame, stage_root: str | None = None) -> DataFrame:
+                    error, digest = stage_member(zf, info, fs, staged)
+                elif check and not is_dir:
+                    error, digest = read_member(zf, info)
+                rows.append(archive | {
+                    "readable": True, "position": pos, "member": info.filename, "is_dir": is_dir, "size": info.file_size,
+                    "crc32": info.CRC & 0xFFFFFFFF, "content_hash": digest, "staged_path": staged, "error": error})
+            ok = all(r["error"] is None for r in rows)
+            yield pa.RecordBatch.from_pylist([r | {"archive_ok": ok} for r in rows], schema=schema)
+
+
+def explode_archives(archives: DataFrame, stage_root: str | None = None, check: bool = True) -> DataFrame:
     """One row per entry of every archive, plus one row (position null) per unreadable archive.
 
     ``archive_ok`` is true when the archive opens and every file member
-    decompresses with a matching CRC.  With ``stage_root`` every file member of
-    a sound archive is also written there, and ``staged_path`` names the copy.
+    decompresses with a matching CRC; ``error`` says what is wrong with a member
+    or an unreadable archive.  With ``stage_root`` every file member is written
+    there while it is checked, and ``staged_path`` names the copy.  Without
+    ``check`` nothing is decompressed, and every archive that opens counts as ok.
     """
-    src = files.spread(archives.select("archive_id", "archive_name", "uploaded_at", "content"), "archive_id")
+    src = archives.select("archive_id", "archive_name", "uploaded_at", "content")
     up_type = src.schema["uploaded_at"].dataType.simpleString()
     schema = f"{MEMBER_SCHEMA}, archive_name string, uploaded_at {up_type}"
-    return src.mapInArrow(lambda it: _explode(it, stage_root), schema)
+    return src.mapInArrow(lambda it: _explode(it, stage_root, check), schema)
 
 
 def entries(exploded: DataFrame) -> DataFrame:

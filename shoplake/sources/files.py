@@ -19,15 +19,16 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def spread(df, *cols, partitions: int | None = None):
-    """``df`` hash-partitioned on ``cols``, so that every core gets files to decompress or parse.
+def spread(df, *cols):
+    """``df`` hash-partitioned on ``cols`` if it has fewer partitions than there are cores, else as it is.
 
-    Row-per-file inputs (archives, landed CSVs) can arrive in a handful of large partitions.  ``partitions`` defaults
-    to the session's shuffle partitions; 0 leaves an input as it is that is spread well already, and saves the shuffle.
+    For tables of archives or landed files that come in a handful of large partitions.  A large table has enough
+    partitions, and its bytes are not shuffled.  ``df`` must be a plain read: the plan of anything else may have to run
+    before its partitions are known.
     """
-    if partitions == 0:
+    if df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism:
         return df
-    return df.repartition(partitions, *cols) if partitions else df.repartition(*cols)
+    return df.repartition(*cols)
 
 
 def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
