@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.paths import ENTITIES
 from shoplake.operators import archive_reports, bronze_reports, customers, quality
-from shoplake.plans import gold, landing, publish, run_log, silver, tenants, warehouse
+from shoplake.plans import gold, landing, publish, restore, run_log, share, silver, tenants, warehouse
 from shoplake.session import new_run_dir, run_tag
 from shoplake.sources import files
 from shoplake.sources.lake import read_table
@@ -75,6 +75,19 @@ def archive_member_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return landing.stored_digests(manifest.select("key", "archive_id", "member", "size"), root)
 
 
+def shop_restore_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """A backup archive written for every shop from its landed files, and what the archives hold."""
+    return restore.restore_archives(spark, _bronze_content(spark, folder), new_run_dir(spark, "restore"))
+
+
+def research_share(spark: SparkSession, folder: str, secret: str = "change-me") -> DataFrame:
+    """All gold tables written under pseudonyms; returns the bills."""
+    columns = ("shop", "entry_date", "bill_key", "customer_key", "bill_date", "total", "paid_amount", "payment_mode", "status",
+               "discount", "created_at")
+    shared = share.share_gold(spark, _silver_inputs(spark, folder), secret, new_run_dir(spark, "research_share"))
+    return shared["bills"].select(*columns)
+
+
 def lake_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """All four jobs over the archives, and what happened to every object."""
     return run_log.run_lake(spark, _archives(spark, folder), new_run_dir(spark, "lake_run"))

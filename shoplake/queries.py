@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import baskets, credit, customers, insights, linking, quality, sales, stock
+from shoplake.operators import baskets, credit, customers, insights, linking, quality, restatements, sales, stock
 from shoplake.sources.lake import read_table
 
 SILVER_TABLES = ("silver_bills", "silver_bill_items", "silver_customers", "silver_products",
@@ -30,6 +30,10 @@ def monthly_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return sales.monthly_revenue_rollup(_t(spark, folder, "silver_bills"))
 
 
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return restatements.revenue_restatements(_t(spark, folder, "silver_bills"))
+
+
 def payment_mode_mix(spark: SparkSession, folder: str) -> DataFrame:
     return sales.payment_mode_mix(_t(spark, folder, "silver_bills"))
 
