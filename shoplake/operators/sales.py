@@ -198,19 +198,22 @@ def bill_item_details(items: DataFrame, bills: DataFrame, products: DataFrame) -
     )
 
 
-def category_monthly_demand(items: DataFrame, bills: DataFrame, products: DataFrame) -> DataFrame:
-    """Units and value sold per product category and month over all shops' newest backups."""
-    it = latest_distinct(items)
-    at = latest_dates(items)
-    b = _latest_bill_fields(same_snapshots(bills, at), ["bill_date", "status"])
-    p = _product_category(same_snapshots(products, at))
-    j = (
-        it.join(b, [TENANT, DATE, "bill_id"], "inner")
+def sold_lines(items: DataFrame, bills: DataFrame) -> DataFrame:
+    """``items`` with the day ``d`` of their bill; those without a bill, a sale or a day are left out."""
+    b = _latest_bill_fields(bills, ["bill_date", "status"])
+    return (
+        items.join(b, [TENANT, DATE, "bill_id"])
         .where(is_sale("bill_status"))
         .withColumn("d", day("bill_bill_date"))
         .where(F.col("d").isNotNull())
-        .join(p, [TENANT, DATE, "product_id"], "left")
     )
+
+
+def category_monthly_demand(items: DataFrame, bills: DataFrame, products: DataFrame) -> DataFrame:
+    """Units and value sold per product category and month over all shops' newest backups."""
+    at = latest_dates(items)
+    p = _product_category(same_snapshots(products, at))
+    j = sold_lines(latest_distinct(items), same_snapshots(bills, at)).join(p, [TENANT, DATE, "product_id"], "left")
     return j.groupBy(norm_lower("product_category").alias("category"),
                      F.date_format("d", "yyyy-MM").alias("month")).agg(
         F.sum(qty("quantity")).alias("units"),
@@ -237,3 +240,24 @@ def village_category_sales(items: DataFrame, bills: DataFrame, customers: DataFr
     return j.groupBy(F.col(TENANT).alias("tenant"), strip_ws("c_village").alias("village"),
                      norm_lower("product_category").alias("category")).agg(
         _sum_money(money("amount")).alias("amount"), F.count(F.lit(1)).alias("n_lines"))
+
+
+def product_margins(items: DataFrame, bills: DataFrame, stock: DataFrame) -> DataFrame:
+    """What each shop earns on each product per month: sales less the purchase cost of the goods sold.
+
+    A product costs the mean purchase rate of its batches in the same backup.  Without one, cost and margin are null.
+    """
+    at = latest_dates(items)
+    lines = (
+        sold_lines(latest_distinct(items), same_snapshots(bills, at))
+        .withColumns({"units": qty("quantity"), "sales": money("amount")})
+        .where("product_id IS NOT NULL AND units IS NOT NULL AND sales IS NOT NULL")
+    )
+    sold = lines.groupBy(TENANT, DATE, "product_id", F.date_format("d", "yyyy-MM").alias("month")).agg(
+        _sum_money(F.col("sales")).alias("revenue"), F.sum("units").alias("units"))
+    unit_cost = same_snapshots(stock, at).distinct().groupBy(TENANT, DATE, "product_id").agg(
+        F.avg(money("purchase_rate").cast("double")).alias("unit_cost"))
+    cost = F.col("units") * F.col("unit_cost")
+    return sold.join(unit_cost, [TENANT, DATE, "product_id"], "left").select(
+        F.col(TENANT).alias("tenant"), "product_id", "month", "revenue", cost.alias("cost"),
+        (F.col("revenue").cast("double") - cost).alias("margin"))

@@ -34,6 +34,16 @@ def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return restatements.revenue_restatements(_t(spark, folder, "silver_bills"))
 
 
+def product_margins(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.product_margins(_t(spark, folder, "silver_bill_items"), _t(spark, folder, "silver_bills"),
+                                 _t(spark, folder, "silver_stock"))
+
+
+def stock_movement_check(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.stock_movement_check(_t(spark, folder, "silver_stock"), _t(spark, folder, "silver_bill_items"),
+                                      _t(spark, folder, "silver_bills"))
+
+
 def payment_mode_mix(spark: SparkSession, folder: str) -> DataFrame:
     return sales.payment_mode_mix(_t(spark, folder, "silver_bills"))
 

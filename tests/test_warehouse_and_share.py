@@ -8,6 +8,8 @@ from pathlib import Path
 import pytest
 
 from shoplake.operators.restatements import revenue_restatements
+from shoplake.operators.sales import product_margins
+from shoplake.operators.stock import stock_movement_check
 from shoplake.plans import share, silver, warehouse
 from shoplake.sources.csv_files import Dialect
 from shoplake.sources.lake import read_silver
@@ -83,3 +85,22 @@ def test_silver_reads_another_dialect_without_shuffling_rows(spark, scratch, mon
     assert {r.tenant: (r.status, r.n_rows) for r in report.where("entity = 'bills'").collect()} == {"1": ("loaded", 2), "2": ("failed", 0)}
     assert "missing" in log.where("status = 'failed'").first().reason
     assert len(plans) == 1 and "hashpartitioning" not in plans[0] and "BroadcastHashJoin" in plans[0]
+
+
+def test_stock_movements_and_margins(spark):
+    stock = table(spark, "product_id batch_no quantity purchase_rate", [
+        ("p1", "a", "10", "5", "9", D1), ("p1", "a", "10", "5", "9", D1), ("p1", "b", " 5 ", "NA", "9", D1), ("p2", "a", "x", None, "9", D1),
+        ("p1", "a", "9", "4", "9", D2), ("p1", "b", "0", "6", "9", D2), ("p3", "a", "7", None, "9", D2), (None, "a", "7", "1", "9", D2),
+        ("p3", "a", "7", None, "9", D3)])
+    bills = table(spark, "bill_id bill_date status", [
+        ("1", "2025-01-10", "paid", "9", D2), ("2", "2025-01-11", None, "9", D2), ("3", "10/02/2025", "paid", "9", D2),
+        ("4", "2025-02-01", " Cancelled", "9", D2), ("5", "2025-02-11", "paid", "9", D2)])
+    items = table(spark, "bill_id product_id line_no quantity amount", [
+        (b, "p1", "1", n, "10", "9", D2) for b, n in (("1", "100"), ("2", "2"), ("2", "2"), ("3", "1.5"), ("4", "50"), ("5", "30"), ("7", "9"))
+    ] + [("2", "p3", "2", "1", "₹3", "9", D2), ("2", None, "3", "1", "3", "9", D2), ("2", "p1", "4", "x", "3", "9", D2)])
+    got = {(r.entry_date, r.product_id): tuple(r)[4:] for r in stock_movement_check(stock, items, bills).collect()}
+    assert got == {(D2, "p1"): (15, 9, 3.5, -2.5), (D2, "p2"): (0, 0, 0.0, 0.0), (D2, "p3"): (0, 7, 1.0, 8.0),
+                   (D3, "p1"): (9, 0, None, None), (D3, "p3"): (7, 7, None, None)}
+    margins = {(r.product_id, r.month): (r.revenue, r.cost, r.margin) for r in product_margins(items, bills, stock).collect()}
+    assert margins == {("p1", "2025-01"): (Decimal(20), 510.0, -490.0), ("p1", "2025-02"): (Decimal(20), 157.5, -137.5),
+                       ("p3", "2025-01"): (Decimal(3), None, None)}
