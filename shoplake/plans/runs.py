@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.paths import ENTITIES
 from shoplake.operators import archive_reports, bronze_reports, customers, quality
-from shoplake.plans import gold, landing, publish, restore, run_log, share, silver, tenants, warehouse
+from shoplake.plans import gold, history, landing, publish, restore, run_log, share, silver, tenants, warehouse
 from shoplake.session import new_run_dir, run_tag
 from shoplake.sources import files
 from shoplake.sources.lake import read_table
@@ -187,19 +187,38 @@ def tenant_export(spark: SparkSession, folder: str, tenant: str = "5550000000")
     return tenants.tenant_export(spark, files.join(root, "gold"), tenant, files.join(root, "export"))
 
 
-def tenant_purge(spark: SparkSession, folder: str, tenant: str = "5550000000") -> DataFrame:
-    """Build silver, gold and published from the silver tables, erase ``tenant`` everywhere, report silver rows."""
-    root = new_run_dir(spark, "tenant_purge")
+def _whole_lake(spark: SparkSession, folder: str, root: str) -> tuple[str, str, str]:
+    """Build silver, gold and published from the silver tables; silver's folder and the two databases."""
     silver_root = files.join(root, "silver")
     for e in SILVER_SOURCES:
         silver.write_silver(read_table(spark, folder, f"silver_{e}"), silver_root, e)
-    gold_root, pub_root = files.join(root, "gold"), files.join(root, "published")
-    gold_db, pub_db = f"gold_{run_tag()}", f"published_{run_tag()}"
+    gold_root, gold_db, pub_db = files.join(root, "gold"), f"gold_{run_tag()}", f"published_{run_tag()}"
     gold.silver_root_to_gold(spark, silver_root, gold_db, gold_root)
-    publish.gold_to_published(spark, gold_root, pub_db, pub_root)
+    publish.gold_to_published(spark, gold_root, pub_db, files.join(root, "published"))
+    return silver_root, gold_db, pub_db
+
+
+def tenant_purge(spark: SparkSession, folder: str, tenant: str = "5550000000") -> DataFrame:
+    """Erase ``tenant`` from a lake built from the silver tables; rows of each silver table before and after."""
+    silver_root, gold_db, pub_db = _whole_lake(spark, folder, new_run_dir(spark, "tenant_purge"))
     return tenants.purge_tenant(spark, tenant, silver_root, SILVER_SOURCES, gold_db, pub_db)
 
 
+def tenant_number_change(spark: SparkSession, folder: str, old: str = "5550000000", new: str = "5559999999") -> DataFrame:
+    """Move the shop ``old`` to the number ``new`` in a lake built from the silver tables; the shop's published bills."""
+    root = new_run_dir(spark, "tenant_number_change")
+    silver_root, gold_db, pub_db = _whole_lake(spark, folder, root)
+    tenants.move_tenant(spark, old, new, silver_root, SILVER_SOURCES, gold_db, pub_db, files.join(root, "move"))
+    return spark.table(f"`{pub_db}`.`bills`").where(F.col("source_system") == new).select(
+        "source_system", "entry_date", "bill_id", "customer_id", "global_bill_id", "global_customer_id")
+
+
+def snapshot_history_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The histories of all silver tables, each checked against its table; returns that of the bills."""
+    tables = {e: read_table(spark, folder, f"silver_{e}") for e in SILVER_SOURCES}
+    return history.write_histories(spark, tables, new_run_dir(spark, "snapshot_history"))["bills"]
+
+
 def archives_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Archives landed to bronze, loaded to silver (all entities) and turned into gold; rows per gold partition."""
     root = new_run_dir(spark, "archives_to_gold")
