@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.paths import ENTITIES
 from shoplake.operators import archive_reports, bronze_reports, customers, quality
-from shoplake.plans import gold, history, landing, publish, restore, run_log, share, silver, tenants, warehouse
+from shoplake.plans import gold, history, landing, monthly, publish, restore, run_log, share, silver, tenants, warehouse
 from shoplake.session import new_run_dir, run_tag
 from shoplake.sources import files
 from shoplake.sources.lake import read_table
@@ -93,6 +93,12 @@ def lake_run_log(spark: SparkSession, folder: str) -> DataFrame:
     return run_log.run_lake(spark, _archives(spark, folder), new_run_dir(spark, "lake_run"))
 
 
+def monthly_lake_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The lake kept up to date by one run for each month of uploads; the snapshots that each run wrote."""
+    tag = run_tag()
+    return monthly.run_months(spark, _archives(spark, folder), new_run_dir(spark, "monthly_runs"), f"gold_{tag}", f"published_{tag}")
+
+
 def sales_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The sales warehouse written from the silver tables; returns its facts."""
     root = new_run_dir(spark, "sales_warehouse")
