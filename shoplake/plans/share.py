@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.keys import KEY_COLUMNS
 from shoplake.plans.gold import gold_rows
 from shoplake.sources import files
+from shoplake.sources.lake import by_partition
 
 #: Columns that name a person or may do so, and columns that name the shop.
 PERSONAL = {"customers": ("name", "mobile"), "bills": ("note",)}
@@ -40,6 +41,6 @@ def share_gold(spark: SparkSession, silver: Mapping[str, DataFrame], secret: str
     for table, rows in silver.items():
         out = shared_rows(gold_rows(rows), secret, PERSONAL.get(table, ()))
         path = files.join(root, table)
-        out.hint("rebalance", "shop", "entry_date").write.mode("overwrite").partitionBy("shop", "entry_date").parquet(path)
+        by_partition(out, "shop", "entry_date").write.mode("overwrite").partitionBy("shop", "entry_date").parquet(path)
         shared[table] = spark.read.schema(out.schema).parquet(path).select(*out.columns)
     return shared
