@@ -7,7 +7,9 @@ the key's size), every record points at its keys: a bipartite graph whose
 connected components are the persons.  Components are found by iterative
 minimum-label propagation with pointer jumping, in plain DataFrame joins and
 grouped minimums; lineage is cut every round with a reliable checkpoint in
-the shared checkpoint folder.
+the shared checkpoint folder.  Both sides of these joins grow with the number of
+records, so they are merge joins: broadcasts would send all labels through the
+driver in every round.
 """
 
 from __future__ import annotations
@@ -34,15 +36,15 @@ def connected_components(members: DataFrame, max_rounds: int = 100) -> DataFrame
     edges = members.where(F.col("key").isNotNull()).checkpoint()
     labels = members.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
-        key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
-        node_min = edges.join(key_min, "key").groupBy("node").agg(F.min("kl").alias("nl"))
-        step = labels.join(node_min, "node", "left").select(
+        key_min = edges.join(labels.hint("merge"), "node").groupBy("key").agg(F.min("label").alias("kl"))
+        node_min = edges.join(key_min.hint("merge"), "key").groupBy("node").agg(F.min("kl").alias("nl"))
+        step = labels.join(node_min.hint("merge"), "node", "left").select(
             "node", F.least("label", F.coalesce("nl", "label")).alias("label"))
         # Pointer jumping: take the label of one's label, which halves path lengths.
         hop = step.select(F.col("node").alias("label"), F.col("label").alias("ll"))
-        jumped = step.join(hop, "label", "left").select(
+        jumped = step.join(hop.hint("merge"), "label", "left").select(
             "node", F.least("label", F.coalesce("ll", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
+        changed = jumped.join(labels.withColumnRenamed("label", "old").hint("merge"), "node").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
@@ -66,5 +68,5 @@ def cross_tenant_customer_linking(customers: DataFrame) -> DataFrame:
     """Person id (smallest member id) and component size for every customer of the newest backups."""
     comp = connected_components(link_keys(customers))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return comp.join(sizes, "component").select(
+    return comp.join(sizes.hint("merge"), "component").select(
         F.col("node").alias("global_customer_id"), F.col("component").alias("person_id"), "component_size")
