@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.keys import global_key, quoted
@@ -78,10 +78,15 @@ ID_EXPRESSIONS = {
 
 
 def duplicate_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Ids with two or more distinct rows inside one snapshot."""
-    frames = []
+    """Ids with two or more distinct rows inside one snapshot.
+
+    Rows whose id stands alone, nearly all of them, are left out before repeats are dropped: a task that looked for
+    repeats while reading would hold nearly all rows of its part of a file, which is many times larger in memory.
+    """
+    frames, same_id = [], Window.partitionBy(TENANT, DATE, "_id")
     for name, df in tables.items():
-        d = df.distinct().withColumn("_id", ID_EXPRESSIONS[name]()).where(F.col("_id").isNotNull())
+        d = df.withColumn("_id", ID_EXPRESSIONS[name]()).where(F.col("_id").isNotNull()).withColumn(
+            "_rows", F.count(F.lit(1)).over(same_id)).where("_rows > 1").distinct()
         g = d.groupBy(TENANT, DATE, "_id").agg(F.count(F.lit(1)).alias("n_distinct_rows"))
         frames.append(g.where(F.col("n_distinct_rows") >= 2).select(
             F.lit(name).alias("table_name"), F.col(TENANT).alias("tenant"), F.col(DATE).alias("entry_date"),
