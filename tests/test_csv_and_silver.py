@@ -1,10 +1,13 @@
 """CSV dialect handling, header alignment, silver reloads and gold keys on files built here (made-up contents)."""
 
 import datetime as dt
+import tracemalloc
+
+import pyarrow as pa
 
 from shoplake.operators import bronze_reports as br
 from shoplake.plans import gold, silver
-from shoplake.sources.csv_files import csv_rows
+from shoplake.sources.csv_files import STANDARD, _row_parser, csv_rows
 from shoplake.sources.lake import read_silver
 
 T = dt.datetime(2025, 1, 1)
@@ -100,3 +103,14 @@ def test_failed_entity_write_is_reported_and_others_load(spark, scratch):
     rep = {(r.entity, r.status, r.n_rows) for r in silver.bronze_to_silver(spark, f, scratch + "/silver", scratch)
            .where("entity IN ('bills', 'customers')").collect()}
     assert rep == {("bills", "failed", 0), ("customers", "loaded", 1)}
+
+
+def test_parsing_holds_one_file_of_a_batch_at_a_time():
+    content = b"note\n" + b"x" * 1_000_000 + b"\n"
+    batch = pa.RecordBatch.from_pydict({"file_path": [str(i) for i in range(40)], "content": [content] * 40})
+    tracemalloc.start()
+    try:
+        assert sum(rows.num_rows for rows in _row_parser((), STANDARD)([batch])) == 80
+        assert tracemalloc.get_traced_memory()[1] < 20_000_000
+    finally:
+        tracemalloc.stop()
