@@ -25,9 +25,18 @@ COPIES_AT_ONCE = 10_000
 
 
 def snapshot_rows(silver: DataFrame) -> DataFrame:
-    """``tenant``, ``entry_date``, the distinct rows of that backup, and their ``copies``; lineage columns are left out."""
-    rows = set_aside_clashes(silver.drop("retailer_id"), HISTORY_COLUMNS).withColumnRenamed(TENANT, "tenant")
-    return rows.groupBy(*[quoted(c) for c in rows.columns]).agg(F.count(F.lit(1)).alias("copies"))
+    """``tenant``, ``entry_date``, the distinct rows of that backup, and their ``copies``; lineage columns are left out.
+
+    All backups of the same row come to one task, so whoever compares them needs no other shuffle.
+    """
+    rows = without_lineage(silver)
+    return rows.repartition(*[quoted(c) for c in rows.columns if c != DATE]).groupBy(*[quoted(c) for c in rows.columns]).agg(
+        F.count(F.lit(1)).alias("copies"))
+
+
+def without_lineage(silver: DataFrame) -> DataFrame:
+    """Silver rows under the column names of a history."""
+    return set_aside_clashes(silver.drop("retailer_id"), HISTORY_COLUMNS).withColumnRenamed(TENANT, "tenant")
 
 
 def snapshot_history(silver: DataFrame) -> DataFrame:
@@ -42,7 +51,8 @@ def snapshot_history(silver: DataFrame) -> DataFrame:
     content = [quoted(c) for c in rows.columns if c not in (*HISTORY_COLUMNS, DATE)]
     same = ["tenant", *content, "copies"]
     stretch = F.col("_backup") - F.row_number().over(Window.partitionBy(*same).orderBy("_backup"))
-    return rows.join(numbered, ["tenant", DATE]).withColumn("_stretch", stretch).groupBy(*same, "_stretch").agg(
+    # One short row for each backup, while a shuffled join would move all rows of all backups.
+    return rows.join(F.broadcast(numbered), ["tenant", DATE]).withColumn("_stretch", stretch).groupBy(*same, "_stretch").agg(
         F.min(DATE).alias("first_date"), F.max(DATE).alias("last_date")).select(
             "tenant", *content, "first_date", "last_date", "copies")
 
@@ -70,6 +80,24 @@ def differing_rows(history: DataFrame, silver: DataFrame) -> DataFrame:
     return both.groupBy(*row).agg(F.sum("copies").alias("surplus")).where("surplus <> 0")
 
 
+def differing_backups(history: DataFrame, silver: DataFrame) -> DataFrame:
+    """Backups that don't have the same rows in silver and when restored from ``history``.
+
+    Each backup's rows are counted and two hashes of them are summed on either side, so that no row is shuffled.
+    """
+    rows = without_lineage(silver).withColumn("copies", F.lit(-1).cast("bigint"))
+    backups = snapshot_dates(silver).withColumnRenamed(TENANT, "tenant")
+    # Hashes pass over nulls, so these are told apart by a flag.
+    content = [x for c in rows.columns if c not in ("tenant", DATE, "copies") for x in (quoted(c), quoted(c).isNull())]
+
+    def sums(df: DataFrame) -> DataFrame:
+        hashes = [F.sum(F.xxhash64(F.lit(salt), *content).cast("decimal(20,0)") * F.col("copies")) for salt in (1, 2)]
+        return df.groupBy("tenant", DATE).agg(F.sum("copies").alias("n"), hashes[0].alias("a"), hashes[1].alias("b"))
+
+    both = sums(backups_in(history, F.broadcast(backups))).unionByName(sums(rows))
+    return both.groupBy("tenant", DATE).agg(*[F.sum(c).alias(c) for c in "nab"]).where("n <> 0 OR a <> 0 OR b <> 0")
+
+
 def write_histories(spark: SparkSession, silver: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Write the history of every silver table under ``root``, restore all backups from it, and compare them with silver.
 
@@ -79,8 +107,8 @@ def write_histories(spark: SparkSession, silver: Mapping[str, DataFrame], root:
         path = files.join(root, name)
         snapshot_history(silver[name]).write.parquet(path)
         history = spark.read.parquet(path)
-        if not (wrong := differing_rows(history, silver[name])).isEmpty():
-            raise RuntimeError(f"the history of {name} differs from silver, as in {wrong.first()}")
+        if not differing_backups(history, silver[name]).isEmpty():
+            raise RuntimeError(f"the history of {name} differs from silver, as in {differing_rows(history, silver[name]).first()}")
         return history
 
     with ThreadPoolExecutor(max_workers=len(silver) or 1) as pool:

@@ -41,3 +41,20 @@ def test_a_history_that_lost_a_row_is_refused(spark, silver, scratch, monkeypatc
     monkeypatch.setattr(history, "backups_in", lambda *tables: backups_in(*tables).where("`row id` = 'a'"))
     with pytest.raises(RuntimeError, match="differs"):
         write_histories(spark, {"rows": silver}, f"{scratch}/history")
+
+
+def test_rows_of_all_backups_are_shuffled_once(spark, silver, scratch):
+    def shuffled(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "row id" in line]
+
+    stored = snapshot_history(silver)
+    assert len(shuffled(stored)) == 1
+    stored.write.parquet(f"{scratch}/history")
+    stored = spark.read.parquet(f"{scratch}/history")
+    found = history.differing_backups(stored, silver)
+    assert shuffled(found) == [] and found.isEmpty()
+    changed = silver.selectExpr("IF(copies IS NULL AND entry_date = DATE'2025-01-01', NULL, `row id`) AS `row id`",
+                                "IF(copies IS NULL AND entry_date = DATE'2025-01-01', `row id`, copies) AS copies",
+                                "entry_date", "mobile_number", "retailer_id")
+    assert {(r.tenant, r.entry_date) for r in history.differing_backups(stored, changed).collect()} == {("5", D[0]), ("05", D[0])}
