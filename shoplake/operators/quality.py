@@ -82,10 +82,12 @@ def duplicate_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Rows whose id stands alone, nearly all of them, are left out before repeats are dropped: a task that looked for
     repeats while reading would hold nearly all rows of its part of a file, which is many times larger in memory.
+    Rows are compared by a SHA-256 digest, so a task sorts that instead of whole rows.
     """
     frames, same_id = [], Window.partitionBy(TENANT, DATE, "_id")
     for name, df in tables.items():
-        d = df.withColumn("_id", ID_EXPRESSIONS[name]()).where(F.col("_id").isNotNull()).withColumn(
+        row = F.unhex(F.sha2(F.to_json(F.struct(*[quoted(c).cast("string").alias(c) for c in df.columns])), 256))
+        d = df.select(TENANT, DATE, ID_EXPRESSIONS[name]().alias("_id"), row.alias("_row")).where(F.col("_id").isNotNull()).withColumn(
             "_rows", F.count(F.lit(1)).over(same_id)).where("_rows > 1").distinct()
         g = d.groupBy(TENANT, DATE, "_id").agg(F.count(F.lit(1)).alias("n_distinct_rows"))
         frames.append(g.where(F.col("n_distinct_rows") >= 2).select(
